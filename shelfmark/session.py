@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.showConsoleProgress": "false",
+    # The JVM's own Unicode case mapping; loading ICU's tables costs seconds per JVM.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -30,6 +32,13 @@ def build_session(app_name: str = "shelfmark", master: str | None = None,
     return builder.getOrCreate()
 
 
+def apply_sql_settings(spark: SparkSession) -> None:
+    """Apply the runtime SQL settings of ``RECOMMENDED_CONF`` to an existing session."""
+    for key, value in RECOMMENDED_CONF.items():
+        if key.startswith("spark.sql.") and key != "spark.sql.execution.arrow.pyspark.enabled":
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

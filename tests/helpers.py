@@ -34,9 +34,9 @@ def norm(v, digits: int = 9):
     if v is None:
         return None
     if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
+        return norm(v.asDict(), digits)
     if isinstance(v, dict):
-        return tuple(norm(x, digits) for x in v.values())
+        return tuple(sorted(((str(k), norm(x, digits)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, float):
