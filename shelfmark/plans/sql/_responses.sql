@@ -1,24 +1,32 @@
--- Provider responses, one per (request, attempt), and the first item of a body.
+-- Provider responses, one per (request, attempt) among all rows ('all') and among
+-- status-200 rows ('ok'); exact repeats once, else the latest received wins.
 WITH by_attempt AS (
   SELECT request, attempt, arg_max(status, (received_at, status, body)) AS status,
          arg_max(body, (received_at, status, body)) AS body
   FROM provider_responses GROUP BY request, attempt
+), ok_attempt AS (
+  SELECT request, attempt, 200 AS status, arg_max(body, (received_at, status, body)) AS body
+  FROM provider_responses WHERE status = 200 GROUP BY request, attempt
+), parse_input AS (
+  SELECT 'all' AS src, * FROM by_attempt
+  UNION ALL
+  SELECT 'ok', * FROM ok_attempt
 ), bodies AS (
-  SELECT request, attempt, status, body,
+  SELECT src, request, attempt, status, body,
          CASE WHEN json_valid(body)
                AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '', 'g'), '(NaN|Infinity)')
               THEN true ELSE false END AS parsed
-  FROM by_attempt
+  FROM parse_input
 ), items AS (
   SELECT *, CASE WHEN parsed AND json_type(body, '$.items') = 'ARRAY' AND json_array_length(body, '$.items') > 0
                  THEN true ELSE false END AS found
   FROM bodies
 ), payloads AS (
-  SELECT request, attempt, status, parsed, found,
+  SELECT src, request, attempt, status, parsed, found,
          CASE WHEN found THEN json_extract(body, '$.items[0]') END AS item
   FROM items
 ), fields AS (
-  SELECT request, attempt, status, parsed, found,
+  SELECT src, request, attempt, status, parsed, found,
          json_extract_string(item, '$.id') AS google_id,
          json_extract_string(item, '$.volumeInfo.title') AS title,
          json_extract_string(item, '$.volumeInfo.subtitle') AS subtitle,

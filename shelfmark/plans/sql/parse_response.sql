@@ -1,4 +1,4 @@
 -- uses: _responses
 SELECT request, attempt, parsed, found, google_id, title, subtitle, authors, description, published_date,
        page_count, categories, average_rating, thumbnail, preview_link, industry_identifiers
-FROM fields WHERE status = 200
+FROM fields WHERE src = 'ok'
