@@ -24,7 +24,11 @@ def available() -> list[str]:
 
 def load(name: str) -> str:
     """The complete SQL text for query ``name``."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return compose(resources.files(__name__).joinpath(f"{name}.sql").read_text())
+
+
+def compose(text: str) -> str:
+    """Resolve a SQL text's ``-- uses:`` line against the shared prefixes here."""
     first = text.splitlines()[0] if text else ""
     if first.startswith(_PREFIX_MARK):
         prefixes = [p.strip() for p in first[len(_PREFIX_MARK):].split(",")]

@@ -1,0 +1,2 @@
+-- uses: _records
+SELECT seq, average_rating, TIMESTAMP '2026-01-01 00:00:00' AS last_synced FROM flat
