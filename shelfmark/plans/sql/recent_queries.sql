@@ -4,7 +4,7 @@ WITH RECURSIVE ordered AS (
   SELECT user_id, q, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn
   FROM search_log WHERE q <> ''
 ), fold(user_id, rn, hist) AS (
-  SELECT DISTINCT user_id, CAST(0 AS BIGINT), CAST([] AS VARCHAR[]) FROM search_log
+  SELECT DISTINCT user_id, CAST(0 AS BIGINT), CAST([] AS VARCHAR[]) FROM search_log WHERE user_id IS NOT NULL
   UNION ALL
   SELECT f.user_id, f.rn + 1,
          CASE WHEN list_contains(f.hist, o.q) THEN f.hist

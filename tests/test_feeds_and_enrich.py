@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import random
+
+import pytest
 
 from shelfmark.operators import enrich as en
 from shelfmark.operators import feeds as fd
@@ -121,3 +124,36 @@ def test_recent_queries_per_user(spark):
                                 "seq bigint, user_id bigint, q string")
     got = {r.user_id: (r.history, r.recent) for r in hist.recent_queries(log).collect()}
     assert got == {7: (["a", "b", "c"], ["c", "b", "a"]), 8: ([], [])}
+
+
+def _brute_histories(log_rows):
+    """Sequential fold per user in seq order: the definition the chunked fold must match."""
+    histories = {}
+    for seq, user, q in sorted(log_rows, key=lambda r: r[0]):
+        if user is not None:
+            hist.fold_history(histories.setdefault(user, []), [q])
+    return histories
+
+
+@pytest.mark.parametrize("chunk_rows,max_rounds", [(3, 8), (5, 1), (1, 2), (1000, 8)])
+def test_chunked_history_matches_sequential_fold(spark, chunk_rows, max_rounds):
+    rng = random.Random(chunk_rows * 10 + max_rounds)
+    # One hot user with a small vocabulary (many hits, slow to agree across
+    # chunks), one cycling through eleven queries (every row evicts), light
+    # users, '' rows, repeats, a null q and a row without a user.
+    rows = []
+    for seq in range(600):
+        r = rng.random()
+        if r < 0.45:
+            rows.append((seq, 7, rng.choice(["a", "b", "c", "", "d", "e", "A", " a"] + [f"x{seq % 13}"])))
+        elif r < 0.65:
+            rows.append((seq, 8, f"k{seq % 11}"))
+        else:
+            rows.append((seq, rng.randrange(20, 40), rng.choice(["p", "q", "r", "", f"z{seq}"])))
+    rows += [(600, 9, None), (601, None, "lost"), (602, 10, ""), (603, 7, "a"), (604, 7, "a")]
+    rng.shuffle(rows)
+    log = spark.createDataFrame(rows, "seq bigint, user_id bigint, q string").repartition(5)
+    got = {r.user_id: (r.history, r.recent)
+           for r in hist.recent_queries(log, chunk_rows=chunk_rows, max_rounds=max_rounds).collect()}
+    want = _brute_histories(rows)
+    assert got == {u: (h, list(reversed(h[-5:]))) for u, h in want.items()}
