@@ -1,6 +1,8 @@
 -- Each user's rows folded in seq order: '' is ignored, a held query changes
 -- nothing, a new one is appended and the oldest dropped past ten entries.
-WITH RECURSIVE ordered AS (
+-- The numbered rows are materialised once; inlined, they would be recomputed
+-- on every step of the recursion.
+WITH RECURSIVE ordered AS MATERIALIZED (
   SELECT user_id, q, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn
   FROM search_log WHERE q <> ''
 ), fold(user_id, rn, hist) AS (
