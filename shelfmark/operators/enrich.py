@@ -143,10 +143,15 @@ def parse_response_body(body) -> tuple:
 
 
 def responses_by_attempt(responses: DataFrame) -> DataFrame:
-    """One row per (request, attempt): exact repeats once, else the latest received."""
+    """One row per (request, attempt): exact repeats once, else the latest received.
+
+    ``first_received`` is the earliest time the attempt was logged.
+    """
     return responses.groupBy("request", "attempt").agg(
-        F.max_by(F.struct("status", "body"), F.struct("received_at", "status", "body")).alias("_r")
-    ).select("request", "attempt", F.col("_r")["status"].alias("status"), F.col("_r")["body"].alias("body"))
+        F.max_by(F.struct("status", "body"), F.struct("received_at", "status", "body")).alias("_r"),
+        F.min("received_at").alias("first_received"),
+    ).select("request", "attempt", F.col("_r")["status"].alias("status"), F.col("_r")["body"].alias("body"),
+             "first_received")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -157,12 +162,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
                      *[payload[c].alias(c) for c in PAYLOAD_COLUMNS])
 
 
-def resolve_requests(responses: DataFrame) -> DataFrame:
+def resolve_requests(responses: DataFrame, first_seen: bool = False) -> DataFrame:
     """Final outcome of each request under the retry rule.
 
     Only rate-limit answers (429) are retried, at most six attempts.  The first
     other answer decides: 200 is 'ok', anything else 'failed'.  Six 429s give
-    'rate_limited'; fewer, with no later attempt logged, 'incomplete'.
+    'rate_limited'; fewer, with no later attempt logged, 'incomplete'.  With
+    ``first_seen``, a last column holds when the request was first logged.
     """
     by_attempt = responses_by_attempt(responses)
     # A request has at most six attempts, so its list of rate-limited attempt
@@ -171,7 +177,8 @@ def resolve_requests(responses: DataFrame) -> DataFrame:
     per_request = by_attempt.groupBy("request").agg(
         F.min_by(F.struct("attempt", "status", "body"), decide_key).alias("_d"),
         F.count(F.lit(1)).alias("_logged"),
-        F.collect_list(F.when(decide_key.isNull(), F.col("attempt"))).alias("_limited"))
+        F.collect_list(F.when(decide_key.isNull(), F.col("attempt"))).alias("_limited"),
+        F.min("first_received").alias("first_seen"))
     decided = F.col("_d").isNotNull()
     d_attempt = F.col("_d")["attempt"]
     attempts = F.when(decided, F.size(F.filter("_limited", lambda a: a < d_attempt)) + 1).otherwise(F.col("_logged"))
@@ -184,7 +191,31 @@ def resolve_requests(responses: DataFrame) -> DataFrame:
     return per_request.select(
         "request", outcome.alias("outcome"), attempts.cast("int").alias("attempts"),
         F.when(is_ok, found).otherwise(F.lit(False)).alias("found"),
-        *[F.when(is_ok, payload[c]).alias(c) for c in PAYLOAD_COLUMNS])
+        *[F.when(is_ok, payload[c]).alias(c) for c in PAYLOAD_COLUMNS],
+        *(["first_seen"] if first_seen else []))
+
+
+def outcomes_by_day(responses: DataFrame) -> DataFrame:
+    """Resolved lookups per UTC day of each request's first logged response.
+
+    One row per day (null when a request's times are all missing): requests,
+    how many ended 'ok' and found a volume, 'failed', 'rate_limited' and
+    'incomplete', the attempts they took and the share that found a volume.
+    Requests are resolved by one aggregation on ``request``; the day counts are
+    combined map-side, so the result stays one small row per day.
+    """
+    resolved = resolve_requests(responses, first_seen=True)
+    outcome = F.col("outcome")
+
+    return (resolved.groupBy(F.to_date("first_seen").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(outcome == "ok").alias("ok"),
+                 F.count_if((outcome == "ok") & F.col("found")).alias("found"),
+                 F.count_if(outcome == "failed").alias("failed"),
+                 F.count_if(outcome == "rate_limited").alias("rate_limited"),
+                 F.count_if(outcome == "incomplete").alias("incomplete"),
+                 F.sum("attempts").cast("bigint").alias("attempts"))
+            .withColumn("found_rate", F.col("found") / F.col("requests")))
 
 
 def backfill_identifiers(books: DataFrame, volumes: DataFrame) -> DataFrame:

@@ -92,6 +92,23 @@ def test_retry_rule(spark):
                    "c": ("failed", 1, False, None, None), "d": ("incomplete", 1, False, None, None)}
 
 
+def test_outcomes_by_day_counts_each_request_on_its_first_day(spark):
+    ok = json.dumps({"items": [{"id": "v1", "volumeInfo": {"title": "T"}}]})
+    miss = json.dumps({"totalItems": 0})
+    late = T0 + dt.timedelta(hours=23, minutes=59)
+    rows = [("a", 1, 429, late, "Too many"), ("a", 2, 200, late + dt.timedelta(minutes=2), ok),
+            ("b", 1, 200, T0, miss), ("b", 1, 200, T0, miss),
+            ("c", 1, 503, T0 + dt.timedelta(days=1), "error"),
+            ("d", 1, 429, None, "Too many")]
+    responses = spark.createDataFrame(rows, "request string, attempt int, status int, "
+                                            "received_at timestamp_ntz, body string")
+    got = {r.day: (r.requests, r.ok, r.found, r.failed, r.rate_limited, r.incomplete, r.attempts, r.found_rate)
+           for r in en.outcomes_by_day(responses).collect()}
+    day0, day1 = T0.date(), T0.date() + dt.timedelta(days=1)
+    assert got == {day0: (2, 2, 1, 0, 0, 0, 3, 0.5), day1: (1, 0, 0, 1, 0, 0, 1, 0.0),
+                   None: (1, 0, 0, 0, 0, 1, 1, 0.0)}
+
+
 def test_response_items(spark):
     bodies = ["{}", '{"items": []}', '{"items": [{}]}', '{"items": [{"id": "x"', "Backend error"]
     responses = spark.createDataFrame([("r", i + 1, 200, T0, b) for i, b in enumerate(bodies)],
