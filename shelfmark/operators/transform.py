@@ -56,7 +56,11 @@ def flatten_payload(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
 
 def transform_records(lines: DataFrame, register: DataFrame) -> DataFrame:
     """Cleaned book rows: matched, flattened, with register metadata attached."""
-    matched = attach_register(matched_records(lines), register)
+    return clean_matched(attach_register(matched_records(lines), register))
+
+
+def clean_matched(matched: DataFrame) -> DataFrame:
+    """Cleaned book rows of matched records that already carry register metadata."""
     return flatten_payload(matched, carry=REGISTER_METADATA).select(*CLEANED_COLUMNS)
 
 
@@ -86,6 +90,17 @@ def attach_register(records: DataFrame, register: DataFrame) -> DataFrame:
     Null metadata means no register row; '' means a blank cell.  The register
     side has one row per key, so repeated register keys never multiply rows.
     """
-    meta = register_last_wins(register)
+    return attach_metadata(records, register_last_wins(register))
+
+
+def attach_metadata(records: DataFrame, meta: DataFrame) -> DataFrame:
+    """Left-join metadata rows of :func:`register_last_wins` by trimmed ``original_id``."""
     keyed = records.withColumn("_key", strip_whitespace("original_id"))
     return (keyed.join(meta.withColumnRenamed("acc_no", "_key"), "_key", "left").drop("_key"))
+
+
+def record_keys(records: DataFrame) -> DataFrame:
+    """Distinct non-blank trimmed ``original_id`` values of records, as ``acc_no``."""
+    key = strip_whitespace("original_id")
+    return (records.select(key.alias("acc_no"))
+            .filter(F.col("acc_no").isNotNull() & (F.col("acc_no") != "")).distinct())

@@ -8,6 +8,11 @@ equals deduplicating all lines again); the kept rows not yet in the catalogue
 get ids after its maximum.  Lines, kept keys and books are batch-partitioned
 tables, so a replayed batch rewrites the same rows and adds no book twice.
 No watermark is needed: keys never expire, and the tables hold the state.
+
+Register metadata (last row per accession number) is computed once, when the
+state is seeded, and written beside it; each batch reads only the metadata
+rows of its own accession numbers through a semi join, so the register is
+never grouped again.
 """
 
 from __future__ import annotations
@@ -34,17 +39,36 @@ def kept_keys(rows: DataFrame) -> DataFrame:
 
 STORED_BATCH, CATCH_UP_BATCH = -2, -1
 
+# Distinct accession numbers of one micro-batch up to which its keys are
+# broadcast to select their register metadata; above it the semi join shuffles.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def batch_metadata(meta: DataFrame, records: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The metadata rows of the records' accession numbers only.
+
+    The keys are counted first: a batch within ``max_keys`` is broadcast, so
+    the metadata table is scanned once with no shuffle of it.
+    """
+    keys = tr.record_keys(records)
+    if keys.count() <= max_keys:
+        keys = F.broadcast(keys)
+    return meta.join(keys, "acc_no", "left_semi")
+
 
 def seed_state(spark: SparkSession, lines: DataFrame, register: DataFrame, catalog: DataFrame,
-               lines_path: str, keys_path: str, books_path: str) -> None:
+               lines_path: str, keys_path: str, books_path: str, meta_path: str) -> None:
     """The state before the first micro-batch.
 
     Lines, kept keys and books start from the stored tables; books of existing
     lines that the catalogue does not hold yet are caught up first, as a full
-    build would load them.
+    build would load them.  The register's metadata is written to
+    ``meta_path`` for the batches to read.
     """
+    tr.register_last_wins(register).write.mode("overwrite").parquet(meta_path)
     write_batch(lines.select("seq", "line"), lines_path, CATCH_UP_BATCH)
-    cleaned = tr.transform_records(spark.read.parquet(f"{lines_path}/batch={CATCH_UP_BATCH}"), register)
+    caught = tr.matched_records(spark.read.parquet(f"{lines_path}/batch={CATCH_UP_BATCH}"))
+    cleaned = tr.clean_matched(tr.attach_metadata(caught, spark.read.parquet(meta_path)))
     kept, _ = dedup.keep_first_two_keys(cleaned)
     write_batch(kept_keys(kept), keys_path, CATCH_UP_BATCH)
     write_batch(catalog, books_path, STORED_BATCH)
@@ -53,7 +77,7 @@ def seed_state(spark: SparkSession, lines: DataFrame, register: DataFrame, catal
     write_batch(caught_up.select(*stored.columns), books_path, CATCH_UP_BATCH)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, register: DataFrame, volumes: DataFrame,
+def ingest_batch(spark: SparkSession, batch: DataFrame, meta_path: str, volumes: DataFrame,
                  lines_path: str, keys_path: str, books_path: str, batch_id: int) -> None:
     """Enrich, transform, deduplicate and load one micro-batch of register rows."""
     lines = read_before(spark, lines_path, batch_id)
@@ -61,7 +85,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, register: DataFrame, vol
     write_batch(new_lines(results, lines), lines_path, batch_id)
     fresh = spark.read.parquet(f"{lines_path}/batch={batch_id}")
 
-    cleaned = tr.transform_records(fresh, register)
+    matched = tr.matched_records(fresh)
+    meta = batch_metadata(spark.read.parquet(meta_path), matched)
+    cleaned = tr.clean_matched(tr.attach_metadata(matched, meta))
     keys = read_before(spark, keys_path, batch_id)
     for kind in ("google_id", "isbn_13"):
         taken = keys.filter(F.col("kind") == kind).select(F.col("key").alias("_taken"))
@@ -74,13 +100,16 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, register: DataFrame, vol
     write_batch(added.select(*books.columns), books_path, batch_id)
 
 
-def start_ingest_stream(register_stream: DataFrame, register: DataFrame, volumes: DataFrame,
+def start_ingest_stream(register_stream: DataFrame, meta_path: str, volumes: DataFrame,
                         lines_path: str, keys_path: str, books_path: str, checkpoint: str) -> StreamingQuery:
-    """Run the ingest stream over all available register rows, then stop."""
+    """Run the ingest stream over all available register rows, then stop.
+
+    ``meta_path`` is the register metadata that :func:`seed_state` wrote.
+    """
     spark = register_stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, register, volumes, lines_path, keys_path, books_path, batch_id)
+        ingest_batch(spark, batch, meta_path, volumes, lines_path, keys_path, books_path, batch_id)
 
     return (register_stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(run).trigger(availableNow=True).start())

@@ -11,7 +11,8 @@ from shelfmark.plans import jobs
 from shelfmark.streaming import write_batch
 from shelfmark.streaming.feeds import start_feed_stream, synced_rows
 from shelfmark.streaming.history import current_histories, start_history_stream
-from shelfmark.streaming.ingest import added_books, seed_state, start_ingest_stream
+from shelfmark.operators import transform as tr
+from shelfmark.streaming.ingest import added_books, batch_metadata, seed_state, start_ingest_stream
 from shelfmark.tables import read_table, table_path
 from tests.helpers import data_root, norm
 
@@ -69,16 +70,29 @@ def test_feed_stream_adds_each_number_once(spark):
     assert got.count() == got.select("acc_no").distinct().count()
 
 
+def test_batch_metadata_keeps_only_the_batch_keys_either_way(spark):
+    reg = spark.createDataFrame(
+        [(1, " A1 ", "v1", "p1", "b1"), (2, "A1", "v2", None, "b2"), (3, "B2", "w", "q", "c"),
+         (4, "C3", "x", "y", "z"), (5, "  ", "blank", "", "")],
+        "seq long, acc_no string, edition_volume string, publisher_info string, book_no string")
+    meta = tr.register_last_wins(reg)
+    recs = spark.createDataFrame([(" A1",), ("A1",), ("B2 ",), ("Z9",), (None,), ("",)], "original_id string")
+    want = {("A1", "v2", "", "b2"), ("B2", "w", "q", "c")}
+    for bound in (0, 100):
+        got = {tuple(r) for r in batch_metadata(meta, recs, max_keys=bound).collect()}
+        assert got == want
+
+
 def test_ingest_stream_adds_the_books_of_a_full_build(spark):
     root = scratch()
     tables = data_root("sf0.01")
     register = read_table(spark, tables, "accession_register")
     seed_state(spark, read_table(spark, tables, "lookup_lines"), register, read_table(spark, tables, "catalog_books"),
-               f"{root}/lines", f"{root}/keys", f"{root}/books")
+               f"{root}/lines", f"{root}/keys", f"{root}/books", f"{root}/meta")
     top = register.agg(F.max("seq")).first()[0] + 1
     land(register, f"{root}/landing", [(0, top // 2), (top // 2, top)])
     stream = spark.readStream.schema(register.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
-    start_ingest_stream(stream, register, read_table(spark, tables, "provider_volumes"),
+    start_ingest_stream(stream, f"{root}/meta", read_table(spark, tables, "provider_volumes"),
                         f"{root}/lines", f"{root}/keys", f"{root}/books", f"{root}/ckpt").awaitTermination()
     got = added_books(spark, f"{root}/books")
     want = jobs.build_catalog(spark, tables)
