@@ -2,7 +2,8 @@
 
 P(grade > k) = sigmoid(w . x - t_k) with one weight vector over hashed words and
 ordered thresholds t_1 < t_2 < ... for graded ratings.  x marks the hashed words a text has.
-The model is fitted on a bounded sample; every text is scored whole.
+Two models are fitted on the halves of a bounded sample, and every whole text is
+graded by the one that has not seen it, so wrong ratings are not learnt by heart.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(marks: list[np.ndarray], grades: np.ndarray, levels: int, penalty: float = 2e-4,
-                least_texts: int = 4, steps: int = 250) -> GradeModel:
+def fit_ordinal(marks: list[np.ndarray], grades: np.ndarray, levels: int, penalty: float = 1e-3,
+                least_texts: int = 8, steps: int = 250) -> GradeModel:
     """Maximise the penalised likelihood with Adam.  Grades are 0 to ``levels`` - 1.
 
     Hashed words of fewer than ``least_texts`` texts get no weight.
@@ -82,34 +83,47 @@ def fit_ordinal(marks: list[np.ndarray], grades: np.ndarray, levels: int, penalt
     return GradeModel(weights, point[words:])
 
 
-def fit_grades(rated: DataFrame, levels: int, sample_rows: int = 20_000) -> GradeModel:
+def _half(text: str | Column) -> Column:
+    """0 or 1; equal texts share a half."""
+    return F.coalesce(F.pmod(F.xxhash64(F.lit(43), text), F.lit(2)), F.lit(0)).cast("int")
+
+
+def fit_grades(rated: DataFrame, levels: int, sample_rows: int = 20_000) -> list[GradeModel]:
     """Fit on ``text`` and ``grade`` (0 to ``levels`` - 1) of at most about ``sample_rows`` rows, drawn by hash.
 
-    Rows without text or grade are skipped.  Without any rated row all texts get
-    the middle of the scale.
+    Returns a model for each half of the texts, learnt from the other half.  Rows
+    without text or grade are skipped.  Without any rated row all texts get the
+    middle of the scale.
     """
     rated = rated.select("text", F.col("grade").cast("int").alias("grade")).filter("text IS NOT NULL AND grade IS NOT NULL")
     share = sample_rows / max(1, rated.select("grade").count())
     sample = (rated.withColumn("order", unit_random(41, "text")).filter(F.col("order") < share)
-              .select("grade", "order", _marks("text").alias("marks")).toPandas().sort_values(["order", "grade"]))
-    if sample.empty:
-        return GradeModel(np.zeros(1 << WORD_BITS, np.float32), np.linspace(-1, 1, levels - 1))
-    return fit_ordinal(list(sample["marks"]), sample["grade"].to_numpy(np.int64), levels)
+              .select("grade", "order", _half("text").alias("half"), _marks("text").alias("marks"))
+              .toPandas().sort_values(["order", "grade"]))
+    models = []
+    for half in (0, 1):
+        rows = sample[sample["half"] != half]
+        models.append(fit_ordinal(list(rows["marks"]), rows["grade"].to_numpy(np.int64), levels) if len(rows) else
+                      GradeModel(np.zeros(1 << WORD_BITS, np.float32), np.linspace(-1, 1, levels - 1)))
+    return models
 
 
-def grade_texts(text: str | Column, model: GradeModel) -> Column:
+def grade_texts(text: str | Column, models: list[GradeModel]) -> Column:
     """A struct for each text: ``expected`` grade and ``above``, the chance of exceeding each grade but the last.
 
     Null and empty texts have no words and get what the thresholds alone say.
     """
+    weights, thresholds = (np.stack(x) for x in zip(*models))
+
     @F.arrow_udf("expected double, above array<double>")
-    def grade(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in arrays:
-            lines = [model.weights[marks].sum(dtype=np.float64)
-                     for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
-                     for marks in word_marks(part.column(0))]
-            above = _sigmoid(np.array(lines).reshape(-1, 1) - model.thresholds)
+    def grade(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, halves in arrays:
+            halves = halves.to_numpy()
+            parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+            marks = (m for part in parts for m in word_marks(part.column(0)))
+            lines = [weights[half, m].sum(dtype=np.float64) for half, m in zip(halves, marks)]
+            above = _sigmoid(np.array(lines).reshape(-1, 1) - thresholds[halves])
             yield pa.StructArray.from_arrays(
                 [pa.array(above.sum(axis=1)), pa.array(list(above), pa.list_(pa.float64()))], ["expected", "above"])
 
-    return grade(text)
+    return grade(text, _half(text))
