@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shelfmark.llm.running import unit_random
 from shelfmark.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]"
+SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SHARES = {"symbol_share": "try_divide(n_symbols, word_chars)", "capital_share": "try_divide(n_capitals, word_chars)",
@@ -32,8 +33,7 @@ class Condition(NamedTuple):
     threshold: float
 
     def column(self) -> Column:
-        value = F.coalesce(F.expr(SHARES[self.feature]), F.lit(0)).cast("double")
-        return value > self.threshold if self.above else value <= self.threshold
+        return F.col(self.feature) > self.threshold if self.above else F.col(self.feature) <= self.threshold
 
 
 Rule = tuple[Condition, ...]
@@ -50,7 +50,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         return (F.length("text") - F.length(F.translate("text", characters, ""))).cast("long")
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),
+        "doc_id", F.array_remove(F.split("text", SPACES), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: F.regexp_like(line, F.lit(WORD))).alias("lines"),
         without(SYMBOLS).alias("n_symbols"), without(CAPITALS).alias("n_capitals"))
     # Each step is read more than once by the next, which keeps Spark from computing it again in place.
@@ -58,7 +58,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         word, F.get("words", k + 1), F.get("words", k + 2))), F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))))
     ordered = windows.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.array_sort(F.transform("windows", lambda window, k: F.struct(window.alias("window"), k.alias("place"))))))
+        F.sort_array(F.transform("windows", lambda window, k: F.struct(window.alias("window"), k.alias("place"))))))
     repeated = F.filter("ordered", lambda one, k: (one["window"] == F.get("ordered", k - 1)["window"])
                         | (one["window"] == F.get("ordered", k + 1)["window"]))
     covered = F.array_distinct(F.flatten(F.transform(
@@ -74,17 +74,19 @@ def _covers(rule: Rule) -> Column:
     return reduce(Column.__and__, [c.column() for c in rule], F.lit(True))
 
 
-def _grow(rows: DataFrame, cuts: dict[str, list[float]], most: int = 4) -> Rule:
+def with_shares(statistics: DataFrame) -> DataFrame:
+    """Add the features that rules test; 0 where a text has no words."""
+    return statistics.withColumns({name: F.coalesce(F.expr(share), F.lit(0)).cast("double") for name, share in SHARES.items()})
+
+
+def _grow(rows: DataFrame, cuts: dict[str, list[float]], most: int = 3) -> Rule:
     """Add the condition with the best gain until the rule covers bad rows only or nothing gains."""
     rule: Rule = ()
-    stacked = ", ".join(f"'{name}', cast(coalesce({value}, 0) as double)" for name, value in SHARES.items())
-    place = reduce(lambda rest, name: F.when(F.col("feature") == name, F.aggregate(
-        F.array(*[F.lit(c) for c in cuts[name]]), F.lit(0), lambda n, c: n + (F.col("value") > c).cast("int"))).otherwise(rest),
-        SHARES, F.lit(0))
+    stacked = ", ".join(f"'{name}', {name}_level" for name in SHARES)
     while len(rule) < most:
         counts: dict[str, dict[int, tuple[int, int]]] = {name: {} for name in SHARES}
-        binned = (rows.filter(_covers(rule)).selectExpr("bad", f"stack({len(SHARES)}, {stacked}) AS (feature, value)")
-                  .groupBy("feature", place.alias("bin")).agg(F.sum("bad").alias("bad"), F.count("*").alias("all")))
+        binned = (rows.filter(_covers(rule)).selectExpr("bad", f"stack({len(SHARES)}, {stacked}) AS (feature, level)")
+                  .groupBy("feature", "level").agg(F.sum("bad").alias("bad"), F.count("*").alias("all")))
         for feature, level, bad, every in binned.collect():  # a row for each feature and threshold
             counts[feature][level] = bad, every
         bad_now, now = (sum(x[k] for x in counts["words"].values()) for k in (0, 1))
@@ -112,13 +114,15 @@ def learn_rules(labelled: DataFrame, precision: float = 0.8, most_rules: int = 8
     ``precision`` of what it covers in the pruning part is bad; the first one that
     fails ends the list.
     """
+    labelled = with_shares(labelled).select("doc_id", "bad", *SHARES)
     share = sample_rows / max(1, labelled.count())
-    rows = materialize(labelled.filter(unit_random(5, "doc_id") < share).withColumn(
-        "growing", unit_random(6, "doc_id") < 2 / 3), "labelled")
-    tenths = [k / 20 for k in range(1, 20)]
-    found = rows.selectExpr(*[f"percentile_approx(cast(coalesce({value}, 0) as double), array({', '.join(map(str, tenths))})) AS {name}"
-                              for name, value in SHARES.items()]).first()
+    sample = materialize(labelled.filter(unit_random(5, "doc_id") < share).repartition(4), "sample")
+    steps = ", ".join(str(k / 20) for k in range(1, 20))
+    found = sample.selectExpr(*[f"percentile_approx({name}, array({steps})) AS {name}" for name in SHARES]).first()
     cuts = {name: sorted(set(found[name] or [0.0])) for name in SHARES}
+    # A row's level of a feature is the number of cuts below its value.
+    levels = {f"{name}_level": reduce(Column.__add__, [(F.col(name) > c).cast("int") for c in cuts[name]]) for name in SHARES}
+    rows = materialize(sample.withColumns(levels).withColumn("growing", unit_random(6, "doc_id") < 2 / 3), "levels")
     rules: list[Rule] = []
     while len(rules) < most_rules:
         left = rows.filter(~reduce(Column.__or__, [_covers(r) for r in rules], F.lit(False)))
@@ -127,16 +131,18 @@ def learn_rules(labelled: DataFrame, precision: float = 0.8, most_rules: int = 8
             break
         held = left.filter("NOT growing").agg(*[x for k in range(1, len(rule) + 1) for x in (
             F.sum(F.when(_covers(rule[:k]), F.col("bad"))), F.count(F.when(_covers(rule[:k]), 1)))]).first()
-        scores = [((2 * (held[2 * k] or 0) - held[2 * k + 1]) / held[2 * k + 1] if held[2 * k + 1] else -1.0, -k)
-                  for k in range(len(rule))]
-        value, shorter = max(scores)
-        if value < 2 * precision - 1:
+        # Counted as if two more good rows were covered, so a rule needs support to stay.
+        value, shorter = max(((held[2 * k] or 0) / (held[2 * k + 1] + 2), -k) for k in range(len(rule)))
+        if value < precision:
             break
         rules.append(rule[:1 - shorter])
     return rules
 
 
 def verdict(rules: list[Rule]) -> Column:
-    """The number of the first rule that covers a row, from 1; null where none does."""
+    """The number of the first rule that covers a row, from 1; null where none does.
+
+    For rows with the columns of :func:`with_shares`.
+    """
     return reduce(lambda rest, k: F.when(_covers(rules[k]), k + 1).otherwise(rest),
                   range(len(rules) - 1, -1, -1), F.lit(None).cast("int"))

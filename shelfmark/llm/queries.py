@@ -62,7 +62,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = read_table(spark, sf_dir, "labels", "doc_id", "quality").filter("quality IS NOT NULL")
     rules = quality_rules.learn_rules(statistics.join(labels, "doc_id").withColumn("bad", F.expr("int(quality = 0)")))
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    return statistics.withColumns({"base_failed": failed, "failed_rule": quality_rules.verdict(rules)}).select(
+    return quality_rules.with_shares(statistics).withColumns({"base_failed": failed, "failed_rule": quality_rules.verdict(rules)}).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.expr("NOT base_failed AND failed_rule IS NULL").alias("kept"), "failed_rule")
 
