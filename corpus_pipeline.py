@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import exact_index, language, minhash, mixing, queries
+from shelfmark.llm import exact_index, language, minhash, mixing, pieces, queries
 from shelfmark.session import materialize
 from shelfmark.tables import read_table
 
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the SentencePiece ids of every text, checked by decoding them."""
-    return queries.with_pieces(docs)
+    return pieces.with_pieces(docs, queries.tokenizer_path())
 
 
 STAGES = [

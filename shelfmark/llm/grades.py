@@ -50,7 +50,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(marks: list[np.ndarray], grades: np.ndarray, levels: int, penalty: float = 1e-3,
-                least_texts: int = 8, steps: int = 250) -> GradeModel:
+                least_texts: int = 8, steps: int = 150) -> GradeModel:
     """Maximise the penalised likelihood with Adam.  Grades are 0 to ``levels`` - 1.
 
     Hashed words of fewer than ``least_texts`` texts get no weight.
@@ -88,7 +88,7 @@ def _half(text: str | Column) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(F.lit(43), text), F.lit(2)), F.lit(0)).cast("int")
 
 
-def fit_grades(rated: DataFrame, levels: int, sample_rows: int = 20_000) -> list[GradeModel]:
+def fit_grades(rated: DataFrame, levels: int, sample_rows: int = 10_000) -> list[GradeModel]:
     """Fit on ``text`` and ``grade`` (0 to ``levels`` - 1) of at most about ``sample_rows`` rows, drawn by hash.
 
     Returns a model for each half of the texts, learnt from the other half.  Rows

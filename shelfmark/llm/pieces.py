@@ -20,15 +20,16 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from shelfmark.llm.textbytes import text_data, text_slices
 from shelfmark.llm.tokens import load_processor
 
 MARK = "▁"
-BATCH_BYTES = 8 << 20
-KNOWN_WORDS = 500_000
+BATCH_BYTES = 4 << 20
+KNOWN_WORDS = 300_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -177,21 +178,30 @@ def _model(path: str) -> bytes:
         return file.read()
 
 
-def encode_pieces(text: str | Column, model_path: str, merging: bool = True) -> Column:
-    """Piece ids of each text, as the SentencePiece library gives them; none for null and empty texts.
+def with_pieces(documents: DataFrame, model_path: str, merging: bool = True) -> DataFrame:
+    """Add the SentencePiece encoding of ``text`` to documents, checked by decoding it.
 
-    ``merging`` tells a BPE model from a unigram model.
+    Adds ``piece_ids`` (as the SentencePiece library gives them; none for null and
+    empty texts), ``n_pieces`` and ``restored`` (whether decoding gives the text
+    back; it does not where a text holds the space mark itself).  Columns of these
+    names are replaced.  ``merging`` tells a BPE model from a unigram model.
     """
     model = _model(model_path)
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            whole = pa.RecordBatch.from_arrays([texts], ["text"])
-            parts = [load_codec(model, merging).encode(s.column(0)) for s in text_slices(whole, "text", BATCH_BYTES)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return encode(text)
+    added = ["piece_ids", "n_pieces", "restored"]
+    documents = documents.drop(*added)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = load_codec(model, merging)
+        for whole in batches:
+            for batch in text_slices(whole, "text", BATCH_BYTES):
+                ids = codec.encode(batch.column("text"))
+                same = pc.equal(codec.decode(ids), pc.fill_null(batch.column("text"), ""))
+                yield pa.RecordBatch.from_arrays([*batch.columns, ids, pc.list_value_length(ids), same],
+                                                 [*batch.schema.names, *added])
+
+    schema = StructType([*documents.schema, StructField("piece_ids", ArrayType(IntegerType())),
+                         StructField("n_pieces", IntegerType()), StructField("restored", BooleanType())])
+    return documents.mapInArrow(encode, schema)
 
 
 def decode_pieces(ids: str | Column, model_path: str, merging: bool = True) -> Column:

@@ -82,15 +82,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text back."""
-    return with_pieces(read_table(spark, sf_dir, "documents", "doc_id", "text")).drop("text")
-
-
-def with_pieces(documents: DataFrame) -> DataFrame:
-    """Add ``piece_ids``, ``n_pieces`` and ``restored`` to documents."""
-    encoded = documents.withColumn("piece_ids", pieces.encode_pieces("text", tokenizer_path()))
-    return encoded.withColumns({
-        "n_pieces": F.size("piece_ids"),
-        "restored": pieces.decode_pieces("piece_ids", tokenizer_path()) == F.coalesce("text", F.lit(""))})
+    return pieces.with_pieces(read_table(spark, sf_dir, "documents", "doc_id", "text"), tokenizer_path()).drop("text")
 
 
 def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

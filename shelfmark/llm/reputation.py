@@ -36,8 +36,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _shrunk(groups: DataFrame, level: str) -> DataFrame:
-    """Add ``strength`` and the posterior share ``shrunk`` to groups with ``bad``, ``seen`` and ``prior``."""
+def _with_strength(groups: DataFrame) -> DataFrame:
+    """Add ``strength``: how many pages the prior of groups with ``bad`` and ``seen`` counts for."""
     spread = groups.agg(F.count("*").alias("n"), F.sum("seen").alias("all"), F.sum("bad").alias("all_bad"),
                         F.sum(F.pow("seen", F.lit(2))).alias("squares"),
                         F.sum(F.when(F.col("seen") > 0, F.col("bad") * F.col("bad") / F.col("seen"))).alias("parts"))
@@ -47,9 +47,14 @@ def _shrunk(groups: DataFrame, level: str) -> DataFrame:
                            F.col("all") - F.try_divide("squares", "all"))
     strength = F.coalesce(F.least(F.greatest(F.try_divide(noise, F.greatest(between, F.lit(1e-6))) - 1, F.lit(1.0)),
                                   F.lit(1000.0)), F.lit(1.0))
-    return groups.crossJoin(F.broadcast(spread.select(strength.alias("strength")))).withColumn(  # one row
-        "shrunk", (F.col("bad") + F.col("strength") * F.col("prior")) / (F.col("seen") + F.col("strength"))
-    ).withColumnRenamed("shrunk", f"{level}_share")
+    return groups.crossJoin(F.broadcast(spread.select(strength.alias("strength"))))  # one row
+
+
+def _with_prior(groups: DataFrame, parents: DataFrame, level: str) -> DataFrame:
+    """Add ``prior``: the posterior share of the parent without the group's own pages."""
+    above = parents.select(level, F.struct("bad", "seen", "prior", "strength").alias("above"))
+    return groups.join(above, level).withColumn("prior", F.expr(
+        "(above.bad - bad + above.strength * above.prior) / (above.seen - seen + above.strength)")).drop("above")
 
 
 def host_reputation(pages: DataFrame, limit: float = 0.5, deviations: float = 1.645) -> DataFrame:
@@ -64,10 +69,11 @@ def host_reputation(pages: DataFrame, limit: float = 0.5, deviations: float = 1.
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
     every = suffixes.agg(((F.sum("bad") + 0.5) / (F.sum("seen") + 1)).alias("prior"))
-    suffixes = _shrunk(suffixes.crossJoin(F.broadcast(every)), "suffix")  # one row
-    domains = _shrunk(domains.join(suffixes.select("suffix", F.col("suffix_share").alias("prior")), "suffix"), "domain")
-    hosts = _shrunk(hosts.join(domains.select("domain", F.col("domain_share").alias("prior")), "domain"), "host")
-    share, weight = F.col("host_share"), F.col("seen") + F.col("strength")
+    suffixes = _with_strength(suffixes.crossJoin(F.broadcast(every)))  # one row
+    domains = _with_strength(_with_prior(domains, suffixes, "suffix"))
+    hosts = _with_strength(_with_prior(hosts, domains, "domain"))
+    weight = F.col("seen") + F.col("strength")
+    share = (F.col("bad") + F.col("strength") * F.col("prior")) / weight
     bound = F.greatest(share - deviations * F.sqrt(share * (1 - share) / (weight + 1)), F.lit(0.0))
     return hosts.select("host", "seen", share.alias("bad_share"), bound.alias("lower_bound"), (bound > limit).alias("blocked"))
 
