@@ -22,7 +22,7 @@ from shelfmark.llm.textbytes import LOWER, text_data, text_slices
 
 LONGEST_GRAM = 4
 GRAM_BITS = 15
-BATCH_TEXTS = 256
+BATCH_TEXTS = 64
 UNDETERMINED = "und"
 
 _LETTER = np.zeros(256, bool)

@@ -53,7 +53,7 @@ def mixture(documents: DataFrame, weights: Sequence[float], share: float = 1.0,
 
     ``documents`` needs ``doc_id``, ``source`` and ``text``.  Returns ``doc_id``, ``size``
     (words; none for a null text), ``source_size``, ``target`` (see
-    :func:`source_targets`), ``copies`` and ``taken`` (words, copies counted).  The
+    :func:`source_targets`), ``copies`` and ``taken`` (words, copies counted).
     Whole documents are taken, so a source misses its target by less than the size
     of one, mostly by a few words.  Null sources form one source.  Reruns agree.
     """

@@ -28,7 +28,7 @@ from shelfmark.llm.textbytes import text_data, text_slices
 from shelfmark.llm.tokens import load_processor
 
 MARK = "▁"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 KNOWN_WORDS = 300_000
 UNKNOWN_PENALTY = 10.0
 
