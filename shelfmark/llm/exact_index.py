@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.textbytes import text_slices
+from shelfmark.llm.textbytes import small_batches, text_slices
 from shelfmark.session import materialize
 
 DIRECTORY_BITS = 16
@@ -113,6 +113,7 @@ def exact_groups(documents: DataFrame, key_bits: int = 64, bucket_bytes: int = B
     the checkpoint folder.
     """
     spark = documents.sparkSession
+    small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     prints = materialize(
         texts.mapInArrow(_fingerprints(key_bits), "doc_id long, key long, sha256 string, n_bytes long"), "fingerprints")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.running import unit_random
-from shelfmark.llm.textbytes import text_data, text_slices, word_hashes
+from shelfmark.llm.textbytes import small_batches, text_data, text_slices, word_hashes
 
 WORD_BITS = 18
 
@@ -95,6 +95,7 @@ def fit_grades(rated: DataFrame, levels: int, sample_rows: int = 10_000) -> list
     without text or grade are skipped.  Without any rated row all texts get the
     middle of the scale.
     """
+    small_batches(rated.sparkSession)
     rated = rated.select("text", F.col("grade").cast("int").alias("grade")).filter("text IS NOT NULL AND grade IS NOT NULL")
     share = sample_rows / max(1, rated.select("grade").count())
     sample = (rated.withColumn("order", unit_random(41, "text")).filter(F.col("order") < share)

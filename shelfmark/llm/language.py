@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.running import unit_random
-from shelfmark.llm.textbytes import LOWER, text_data, text_slices
+from shelfmark.llm.textbytes import LOWER, small_batches, text_data, text_slices
 
 LONGEST_GRAM = 4
 GRAM_BITS = 15
@@ -81,6 +81,7 @@ def fit_languages(documents: DataFrame, per_language: int = 300, landmarks: int
     language are drawn by hash, each as 4 kB of n-gram presence, and ``landmarks`` of
     them span the kernel space.
     """
+    small_batches(documents.sparkSession)
     labelled = documents.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     counts = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
     if not counts:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import connected_components
-from shelfmark.llm.textbytes import mix, shingle_sets, text_data, text_slices, word_hashes
+from shelfmark.llm.textbytes import mix, shingle_sets, small_batches, text_data, text_slices, word_hashes
 from shelfmark.session import materialize
 
 UNIVERSE_BITS = 20
@@ -156,6 +156,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     doc_id cannot be linked and are left out.  With the default bands a pair at 80 %
     similarity shares no bucket with a probability of 3 in a million.
     """
+    small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     sketches = materialize(
         texts.mapInArrow(_sketches(width, BANDS, ROWS_PER_BAND),

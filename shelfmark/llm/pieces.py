@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from shelfmark.llm.textbytes import text_data, text_slices
+from shelfmark.llm.textbytes import small_batches, text_data, text_slices
 from shelfmark.llm.tokens import load_processor
 
 MARK = "▁"
@@ -186,6 +186,7 @@ def with_pieces(documents: DataFrame, model_path: str, merging: bool = True) ->
     back; it does not where a text holds the space mark itself).  Columns of these
     names are replaced.  ``merging`` tells a BPE model from a unigram model.
     """
+    small_batches(documents.sparkSession)
     model = _model(model_path)
     added = ["piece_ids", "n_pieces", "restored"]
     documents = documents.drop(*added)
