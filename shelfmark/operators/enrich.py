@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.books import present
 from shelfmark.functions.text import clean_text, word_tokens
-from shelfmark.sources.jsonl import PAYLOAD_COLUMNS, valid_records
+from shelfmark.sources.jsonl import PAYLOAD_COLUMNS, one_json_value, valid_records
 
 RATE_LIMITED = 429
 MAX_ATTEMPTS = 6
@@ -54,26 +54,43 @@ def match_volumes(queries: DataFrame, volumes: DataFrame, language: str = "en")
     A candidate is a volume in ``language`` whose title words include every
     query title word and, when the query names an author, whose author words
     include every query author word.  The fewest extra title words wins, then
-    the lowest ``google_id``.  Every candidate holds the query's rarest title
-    word, so queries are equi-joined to volumes on that one word only.
+    the lowest ``google_id``; that order depends on the volume alone.
+
+    Each distinct set of words is matched once.  A single title word takes the
+    best volume of that word from one aggregation.  Longer queries meet volumes
+    on their two rarest words, so a common word never pairs all of its queries
+    with all of its volumes.
     """
-    q = (queries.select("seq", word_tokens("clean_title").alias("_qt"),
-                        word_tokens("clean_author").alias("_qa")))
+    rows = queries.select("seq", F.array_sort(word_tokens("clean_title")).alias("_qt"),
+                          F.array_sort(word_tokens("clean_author")).alias("_qa"))
+    asked = rows.filter(F.size("_qt") > 0).select("_qt", "_qa").distinct().withColumn("_q", _words("_qt", "_qa"))
     vols = (volumes.filter(F.col("language") == language)
             .select("google_id", word_tokens("title").alias("_vt"),
-                    word_tokens(F.array_join("authors", " ")).alias("_va")))
-    vol_words = vols.select("google_id", F.explode("_vt").alias("_w"))
-    freq = vol_words.groupBy("_w").agg(F.count(F.lit(1)).alias("_df"))
-    rarest = (q.select("seq", F.explode("_qt").alias("_w"))
-              .join(freq, "_w", "left")
-              .groupBy("seq").agg(F.min_by("_w", F.struct(F.coalesce("_df", F.lit(0)), "_w")).alias("_w")))
-    cands = (rarest.join(vol_words, "_w").select("seq", "google_id")
-             .join(q, "seq").join(vols, "google_id")
-             .filter((F.size(F.array_except("_qt", "_vt")) == 0)
-                     & ((F.size("_qa") == 0) | (F.size(F.array_except("_qa", "_va")) == 0))))
-    best = cands.groupBy("seq").agg(F.min_by(
-        "google_id", F.struct(F.size(F.array_except("_vt", "_qt")), "google_id")).alias("google_id"))
-    return queries.select("seq").join(best, "seq", "left")
+                    word_tokens(F.array_join("authors", " ")).alias("_va"))
+            .withColumn("_order", F.struct(F.size("_vt").alias("words"), "google_id")).withColumn("_v", _words("_vt", "_va")))
+    words = (vols.select("_order", F.explode("_v").alias("_w"))
+             .groupBy("_w").agg(F.count("*").alias("_df"), F.min("_order").alias("_best")))
+    single = asked.filter(F.size("_q") == 1).withColumn("_w", F.col("_q")[0]).join(words, "_w").select(
+        "_qt", "_qa", F.col("_best.google_id"))
+
+    rarest = (asked.filter(F.size("_q") > 1).select("_qt", "_qa", F.explode("_q").alias("_w")).join(words, "_w")
+              .groupBy("_qt", "_qa").agg(F.array_agg(F.struct("_df", "_w")).alias("_all"))
+              # A word that no volume holds leaves the query without a match.
+              .filter(F.size("_all") == F.size("_qt") + F.size("_qa"))
+              .select("_qt", "_qa", F.transform(F.slice(F.array_sort("_all"), 1, 2), lambda x: x["_w"]).alias("_pair"))
+              .withColumn("_pair", F.array_sort("_pair")))
+    pairs = (vols.select("google_id", "_vt", "_va", "_order", "_v", F.explode("_v").alias("_a"))
+             .select("google_id", "_vt", "_va", "_order", "_a", F.explode(F.filter("_v", lambda w: w > F.col("_a"))).alias("_b"))
+             .withColumn("_pair", F.array("_a", "_b")))
+    several = (rarest.join(pairs, "_pair")
+               .filter((F.size(F.array_except("_qt", "_vt")) == 0) & (F.size(F.array_except("_qa", "_va")) == 0))
+               .groupBy("_qt", "_qa").agg(F.min("_order").alias("_best")).select("_qt", "_qa", F.col("_best.google_id")))
+    return rows.join(single.union(several), ["_qt", "_qa"], "left").select("seq", "google_id")
+
+
+def _words(title: str, author: str):
+    """Title and author words in one list, told apart by their first letter."""
+    return F.concat(F.transform(title, lambda w: F.concat(F.lit("t"), w)), F.transform(author, lambda w: F.concat(F.lit("a"), w)))
 
 
 def enrich(register: DataFrame, lines: DataFrame, volumes: DataFrame, limit: int = 0) -> DataFrame:
@@ -103,23 +120,14 @@ VOLUME_INFO_TYPE = (
 )
 
 
-def _json_text_ok(body):
-    """Body parses as standard JSON with nothing after the outermost value."""
-    v = F.try_parse_json(body)
-    closed = (F.when(body.rlike("(?s)^[ \\t\\n\\r]*\\{"), body.rlike("(?s)\\}[ \\t\\n\\r]*$"))
-              .when(body.rlike("(?s)^[ \\t\\n\\r]*\\["), body.rlike("(?s)\\][ \\t\\n\\r]*$"))
-              .otherwise(F.lit(True)))
-    return v.isNotNull() & closed
-
-
 def parse_response_body(body) -> tuple:
     """(parsed, found, payload struct) of a provider search response body.
 
     ``found`` is whether ``items`` is a non-empty list; the payload is the first
     item as the 12 enrichment fields, lists [] when absent; all null unless found.
     """
-    ok = _json_text_ok(body)
-    v = F.when(ok, F.try_parse_json(body))
+    v = one_json_value(body)
+    ok = v.isNotNull()
     items = F.try_variant_get(v, "$.items", "array<variant>")
     found = F.coalesce(F.size(items) > 0, F.lit(False))
     item = F.try_element_at(items, F.lit(1))

@@ -20,9 +20,6 @@ Schulte, "Data-parallel finite-state machines", ASPLOS 2014):
    advances at least one group per round, and in practice a chunk's end no
    longer depends on its start after a few dozen new queries, so two or
    three rounds suffice.
-3. Users still changing after ``max_rounds`` are finished by one sequential
-   fold from their first unsettled group, whose start is already exact.
-
 Each task holds at most ``chunk_rows`` rows and ten strings of state.
 """
 
@@ -42,7 +39,6 @@ HISTORY_SIZE = 10
 SHOWN = 5
 HISTORY_SCHEMA = "user_id bigint, history array<string>"
 CHUNK_ROWS = 1_000_000
-MAX_ROUNDS = 8
 # Row positions reserved per task: a chunk number is (task * span + row) // chunk_rows.
 _TASK_SPAN = 1 << 40
 
@@ -152,37 +148,7 @@ def _refold(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
                          "chunk": [int(start["chunk"].iloc[0])], "end": [history]})
 
 
-def _fold_from_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential fold of rows sorted by (user, chunk, seq).
-
-    A row with a ``start`` value resets the user's history to it; every user's
-    rows begin with such a row.
-    """
-    user, history = None, []
-    out_users, out_hist = [], []
-    for pdf in batches:
-        for u, q, start in zip(pdf["user_id"].tolist(), pdf["q"].tolist(), pdf["start"].tolist()):
-            if u != user:
-                if user is not None:
-                    out_users.append(user)
-                    out_hist.append(list(history))
-                user, history = u, []
-            if start is not None:
-                history = list(start)
-            else:
-                fold_history(history, (q,))
-        if len(out_users) >= 10000:
-            yield pd.DataFrame({"user_id": out_users, "history": out_hist})
-            out_users, out_hist = [], []
-    if user is not None:
-        out_users.append(user)
-        out_hist.append(list(history))
-    if out_users:
-        yield pd.DataFrame({"user_id": out_users, "history": out_hist})
-
-
-def recent_queries(log: DataFrame, chunk_rows: int = CHUNK_ROWS,
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def recent_queries(log: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per user with any row: ``history`` (oldest first) and ``recent`` (newest five first)."""
     spark = log.sparkSession
     # Rows without a user belong to no one's history.
@@ -201,13 +167,11 @@ def recent_queries(log: DataFrame, chunk_rows: int = CHUNK_ROWS,
     multi = groups.join(chained, "user_id", "left_semi").select("user_id", "chunk", _empty().alias("start"), "end")
 
     by_user = Window.partitionBy("user_id").orderBy("chunk")
-    dirty = None
-    for _ in range(max_rounds):
+    while True:  # each round makes one more chunk of every user exact
         guessed = materialize(multi.withColumn("guess", F.coalesce(F.lag("end").over(by_user), _empty())),
                               "history-round")
         dirty = guessed.filter(F.col("guess") != F.col("start")).select("user_id", "chunk", "guess")
         if dirty.isEmpty():
-            dirty = None
             break
         starts = dirty.withColumnRenamed("guess", "start")
         refolded = (rows.join(starts.select("user_id", "chunk"), ["user_id", "chunk"], "left_semi")
@@ -218,28 +182,10 @@ def recent_queries(log: DataFrame, chunk_rows: int = CHUNK_ROWS,
                          F.coalesce("new_end", "end").alias("end")))
 
     settled = multi.groupBy("user_id").agg(F.max_by("end", "chunk").alias("history"))
-    if dirty is not None:
-        settled = settled.join(_finish_sequentially(rows, dirty), "user_id", "left").select(
-            "user_id", F.coalesce("finished", "history").alias("history"))
     out = single.unionByName(settled)
     return out.withColumn("recent", shown(F.col("history")))
 
 
-def _finish_sequentially(rows: DataFrame, dirty: DataFrame) -> DataFrame:
-    """Fold each unsettled user from its first unsettled group, whose start is exact."""
-    heads = dirty.groupBy("user_id").agg(
-        F.min("chunk").alias("from_chunk"),
-        F.min_by("guess", "chunk").alias("start"))
-    tail = (rows.join(heads.select("user_id", "from_chunk"), "user_id")
-            .filter(F.col("chunk") >= F.col("from_chunk"))
-            .select("user_id", "chunk", "seq", "q", F.lit(None).cast("array<string>").alias("start")))
-    marks = heads.select("user_id", F.col("from_chunk").alias("chunk"), F.lit(None).cast("bigint").alias("seq"),
-                         F.lit(None).cast("string").alias("q"), "start")
-    return (tail.unionByName(marks).repartition("user_id")
-            .sortWithinPartitions("user_id", "chunk", F.col("seq").asc_nulls_first())
-            .mapInPandas(_fold_from_marks, HISTORY_SCHEMA).withColumnRenamed("history", "finished"))
-
-
 def shown(history) -> "F.Column":
     """The last five entries of a history, newest first."""
     return F.reverse(F.slice(history, F.greatest(F.size(history) - (SHOWN - 1), F.lit(1)), SHOWN))

@@ -71,7 +71,7 @@ def _list_or_empty(name: str):
     return F.when(value.isNotNull(), value).when(~has_key, F.array().cast("array<string>"))
 
 
-def register_last_wins(register: DataFrame) -> DataFrame:
+def register_last_wins(register: DataFrame, with_seq: bool = False) -> DataFrame:
     """One metadata row per trimmed accession number; the highest ``seq`` wins.
 
     Blank keys are left out; values are trimmed and null becomes ''.
@@ -80,8 +80,8 @@ def register_last_wins(register: DataFrame) -> DataFrame:
     values = F.struct(*[F.coalesce(strip_whitespace(c), F.lit("")).alias(c) for c in REGISTER_METADATA])
     last = (register.select(key.alias("acc_no"), "seq", values.alias("_m"))
             .filter(F.col("acc_no").isNotNull() & (F.col("acc_no") != ""))
-            .groupBy("acc_no").agg(F.max_by("_m", "seq").alias("_m")))
-    return last.select("acc_no", *[F.col("_m")[c].alias(c) for c in REGISTER_METADATA])
+            .groupBy("acc_no").agg(F.max_by("_m", "seq").alias("_m"), F.max("seq").alias("seq")))
+    return last.select("acc_no", *(["seq"] if with_seq else []), *[F.col("_m")[c].alias(c) for c in REGISTER_METADATA])
 
 
 def attach_register(records: DataFrame, register: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def transform_enriched(spark: SparkSession, root: str) -> DataFrame:
         _lines(spark, root), _register(spark, root, "seq", "acc_no", *tr.REGISTER_METADATA))
 
 
-def dedup_cleaned(spark: SparkSession, root: str, max_rounds: int = 64) -> DataFrame:
+def dedup_cleaned(spark: SparkSession, root: str, max_rounds: int | None = None) -> DataFrame:
     """Cleaned rows minus those an earlier kept row blocks by provider id or ISBN-13."""
     kept, _ = dedup.keep_first_two_keys(transform_enriched(spark, root), max_rounds=max_rounds)
     return kept
@@ -203,7 +203,7 @@ def catalog_extras(spark: SparkSession, root: str, synced_at: dt.datetime | None
     synced_at = synced_at or dt.datetime(2026, 1, 1)
     return tr.matched_records(_lines(spark, root)).select(
         "seq", F.col("payload")["average_rating"].alias("average_rating"),
-        F.lit(synced_at).cast("timestamp_ntz").alias("last_synced"))
+        F.lit(synced_at.isoformat(" ")).cast("timestamp_ntz").alias("last_synced"))
 
 
 def _with_identity(spark, root):

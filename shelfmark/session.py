@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.showConsoleProgress": "false",
+    # Repeated keys in a JSON object: the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own Unicode case mapping; loading ICU's tables costs seconds per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -71,6 +71,10 @@ def scan_fields(text: str) -> dict[str, str]:
         eq = text.find("=", i)
         if eq < 0:
             break
+        comma = text.find(",", i, eq)
+        if comma >= 0:  # a piece without a value
+            i = comma + 1
+            continue
         name = text[i:eq].strip().lower()
         i = eq + 1
         while i < n and text[i].isspace():

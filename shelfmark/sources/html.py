@@ -1,42 +1,59 @@
 """Links of fetched catalogue listing pages.
 
-Anchors are found with Spark regular expressions; only decoding character
-references (``&amp;``, ``&#39;`` ...) uses Python's ``html.unescape`` as a
-vectorised function over the anchor texts.
+Pages are tokenised by the standard library's HTML parser in a vectorised
+function, so quoted ``>``, comments and links without an end tag are read as a
+browser reads them.
 """
 
 from __future__ import annotations
 
-import html
+from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_ANCHOR = "(?is)<a\\b[^>]*>.*?</a>"
-_HREF_DQ = "(?is)^<a\\b[^>]*?\\shref\\s*=\\s*\"([^\"]*)\""
-_HREF_SQ = "(?is)^<a\\b[^>]*?\\shref\\s*=\\s*'([^']*)'"
-_HREF_BARE = "(?is)^<a\\b[^>]*?\\shref\\s*=\\s*([^\\s\"'>]+)"
-_HAS_HREF = "(?is)^<a\\b[^>]*?\\shref\\s*="
+ANCHORS_TYPE = "array<struct<href: string, text: string>>"
 
 
-@F.pandas_udf(T.StringType())
-def unescape_html(values: pd.Series) -> pd.Series:
-    """Decode HTML character references; null stays null."""
-    return values.map(lambda v: None if v is None else (html.unescape(v) if "&" in v else v))
+class _Anchors(HTMLParser):
+    """Collects ``[href, text]`` of every ``<a>``; a link ends at its end tag, the next link or the page's end."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.found: list[list] = []
+        self.inside = False
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            names = {}
+            for name, value in attrs:
+                names.setdefault(name, value or "")
+            self.found.append([names.get("href"), ""])
+            self.inside = True
+
+    def handle_endtag(self, tag):
+        if tag == "a":
+            self.inside = False
+
+    def handle_data(self, data):
+        if self.inside:
+            self.found[-1][1] += data
+
+
+def page_anchors(page: str | None) -> list[dict]:
+    """Links with an href of one page, in document order, character references decoded."""
+    parser = _Anchors()
+    parser.feed(page or "")
+    parser.close()
+    return [{"href": href, "text": text} for href, text in parser.found if href is not None]
 
 
 def anchors(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """One row per ``<a>`` with an href: page id, 1-based position, decoded href and text."""
-    found = pages.select(id_col, F.posexplode(F.regexp_extract_all(F.col(html_col), F.lit(_ANCHOR), 0))
-                         .alias("_pos", "_a"))
-    tag = F.col("_a")
-    href = (F.when(tag.rlike(_HREF_DQ), F.regexp_extract(tag, _HREF_DQ, 1))
-            .when(tag.rlike(_HREF_SQ), F.regexp_extract(tag, _HREF_SQ, 1))
-            .otherwise(F.regexp_extract(tag, _HREF_BARE, 1)))
-    inner = F.regexp_replace(tag, "(?is)^<a\\b[^>]*>|</a>$", "")
-    text = F.regexp_replace(inner, "(?s)<[^>]*>", "")
-    return (found.filter(tag.rlike(_HAS_HREF))
-            .select(id_col, (F.col("_pos") + 1).cast("int").alias("anchor_pos"),
-                    unescape_html(href).alias("href"), unescape_html(text).alias("text")))
+    @F.pandas_udf(ANCHORS_TYPE)
+    def find(values: pd.Series) -> pd.Series:
+        return values.map(page_anchors)
+
+    return (pages.select(id_col, F.posexplode(find(html_col)).alias("_pos", "_a"))
+            .select(id_col, (F.col("_pos") + 1).cast("int").alias("anchor_pos"), "_a.href", "_a.text"))

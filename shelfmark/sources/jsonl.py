@@ -29,9 +29,27 @@ PAYLOAD_FIELDS = (
 PAYLOAD_COLUMNS = tuple(name for name, _ in PAYLOAD_FIELDS)
 PAYLOAD_TYPE = "struct<" + ", ".join(f"{n}: {t}" for n, t in PAYLOAD_FIELDS) + ">"
 
-# A JSON document whose outermost value is an object, with only JSON white
-# space around it.  try_parse_json alone also accepts trailing content.
-_OBJECT_TEXT = "(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*$"
+
+
+def one_json_value(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one standard JSON value, else null.
+
+    ``try_parse_json`` alone accepts text after the first value.  Wrapped as a
+    list the text must give one element, and wrapped as a field it must parse too.
+    Of repeated keys the last one counts (``spark.sql.variant.allowDuplicateKeys``).
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    field = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    return F.when(F.size(listed) == 1, field)
+
+
+def _id_text(value: Column) -> Column:
+    """A JSON string as it is; a number in plain decimals, without trailing zeros."""
+    text = F.try_variant_get(value, "$.original_id", "string")
+    number = F.try_variant_get(value, "$.original_id", "decimal(38,12)").cast("string")
+    kind = F.schema_of_variant(F.try_variant_get(value, "$.original_id", "variant"))
+    plain = F.regexp_replace(F.regexp_replace(number, "(\\.[0-9]*?)0+$", "$1"), "\\.$", "")
+    return F.when(kind.isin("DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.coalesce(plain, text)).otherwise(text)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -43,14 +61,14 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``payload_key_names`` and ``payload`` (the payload struct, null unless it
     has at least one key).
     """
-    v = F.try_parse_json(F.col(line_col))
-    valid = v.isNotNull() & F.col(line_col).rlike(_OBJECT_TEXT)
-    parsed = lines.withColumn("_v", F.when(valid, v)).withColumn("valid", F.coalesce(valid, F.lit(False)))
+    is_object = F.ltrim(F.translate(line_col, "\t\r\n", "   ")).startswith("{")
+    parsed = (lines.withColumn("_v", F.when(is_object, one_json_value(F.col(line_col))))
+              .withColumn("valid", F.col("_v").isNotNull()))
     names = F.map_keys(F.try_variant_get(F.col("_v"), "$.google_book_data", "map<string,variant>"))
     keys = F.size(names)
     payload = F.try_variant_get(F.col("_v"), "$.google_book_data", PAYLOAD_TYPE)
     return (parsed
-            .withColumn("original_id", F.try_variant_get(F.col("_v"), "$.original_id", "string"))
+            .withColumn("original_id", _id_text(F.col("_v")))
             .withColumn("original_title", F.try_variant_get(F.col("_v"), "$.original_title", "string"))
             .withColumn("original_author", F.try_variant_get(F.col("_v"), "$.original_author", "string"))
             .withColumn("found", F.try_variant_get(F.col("_v"), "$.found", "boolean"))

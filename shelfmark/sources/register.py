@@ -35,21 +35,26 @@ def _column_name(header: str) -> str:
 def read_register_csv(spark: SparkSession, path: str, start_seq: int = 0) -> DataFrame:
     """Register CSV files as an all-text table with ``seq`` from ``start_seq`` in file order.
 
-    Each file is read whole (multi-line cells), so a file is one task; split
+    Files with the same header row are read together.  Each file is read whole (multi-line cells), so a file is one task; split
     large registers into several files.  Columns missing from a file (such as a
     register created by a first sync with three columns) are null.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
-    renamed = raw.select(*[F.col(f"`{c}`").alias(_column_name(c)) for c in raw.columns])
+    first_lines = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                                F.monotonically_increasing_id().alias("line"))
+                   .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    tagged = None
+    for _, files in first_lines.groupBy("header").agg(F.array_sort(F.collect_list("file"))).collect():
+        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("inferSchema", False).option("mode", "PERMISSIVE").csv(files))
+        part = raw.select(*[F.col(f"`{c}`").alias(_column_name(c)) for c in raw.columns],
+                          F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_mid"))
+        tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
     for name in REGISTER_COLUMNS:
-        if name not in renamed.columns:
-            renamed = renamed.withColumn(name, F.lit(None).cast("string"))
-    tagged = renamed.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_mid", F.monotonically_increasing_id())
+        if name not in tagged.columns:
+            tagged = tagged.withColumn(name, F.lit(None).cast("string"))
     # Files are read whole, so within a file the partition-local id follows the line order.
     ordered = number_rows(tagged, ["_file", "_mid"], start=start_seq, name="seq")
-    extra = [c for c in renamed.columns if c not in REGISTER_COLUMNS]
+    extra = [c for c in tagged.columns if c not in (*REGISTER_COLUMNS, "_file", "_mid")]
     return ordered.select("seq", *REGISTER_COLUMNS, *extra)
 
 

@@ -39,21 +39,16 @@ def kept_keys(rows: DataFrame) -> DataFrame:
 
 STORED_BATCH, CATCH_UP_BATCH = -2, -1
 
-# Distinct accession numbers of one micro-batch up to which its keys are
-# broadcast to select their register metadata; above it the semi join shuffles.
-MAX_BROADCAST_KEYS = 500_000
 
+def batch_metadata(meta: DataFrame, records: DataFrame) -> DataFrame:
+    """The newest metadata of the records' accession numbers only.
 
-def batch_metadata(meta: DataFrame, records: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The metadata rows of the records' accession numbers only.
-
-    The keys are counted first: a batch within ``max_keys`` is broadcast, so
-    the metadata table is scanned once with no shuffle of it.
+    ``meta`` has a row per accession number and batch; the highest ``seq`` wins.
     """
-    keys = tr.record_keys(records)
-    if keys.count() <= max_keys:
-        keys = F.broadcast(keys)
-    return meta.join(keys, "acc_no", "left_semi")
+    columns = [c for c in meta.columns if c not in ("acc_no", "seq", "batch")]
+    newest = (meta.join(tr.record_keys(records), "acc_no", "left_semi")
+              .groupBy("acc_no").agg(F.max_by(F.struct(*columns), "seq").alias("_m")))
+    return newest.select("acc_no", *[F.col("_m")[c].alias(c) for c in columns])
 
 
 def seed_state(spark: SparkSession, lines: DataFrame, register: DataFrame, catalog: DataFrame,
@@ -63,12 +58,12 @@ def seed_state(spark: SparkSession, lines: DataFrame, register: DataFrame, catal
     Lines, kept keys and books start from the stored tables; books of existing
     lines that the catalogue does not hold yet are caught up first, as a full
     build would load them.  The register's metadata is written to
-    ``meta_path`` for the batches to read.
+    ``meta_path``, where every batch adds that of its own rows.
     """
-    tr.register_last_wins(register).write.mode("overwrite").parquet(meta_path)
+    write_batch(tr.register_last_wins(register, with_seq=True), meta_path, CATCH_UP_BATCH)
     write_batch(lines.select("seq", "line"), lines_path, CATCH_UP_BATCH)
     caught = tr.matched_records(spark.read.parquet(f"{lines_path}/batch={CATCH_UP_BATCH}"))
-    cleaned = tr.clean_matched(tr.attach_metadata(caught, spark.read.parquet(meta_path)))
+    cleaned = tr.clean_matched(tr.attach_metadata(caught, batch_metadata(spark.read.parquet(meta_path), caught)))
     kept, _ = dedup.keep_first_two_keys(cleaned)
     write_batch(kept_keys(kept), keys_path, CATCH_UP_BATCH)
     write_batch(catalog, books_path, STORED_BATCH)
@@ -86,7 +81,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, meta_path: str, volumes:
     fresh = spark.read.parquet(f"{lines_path}/batch={batch_id}")
 
     matched = tr.matched_records(fresh)
-    meta = batch_metadata(spark.read.parquet(meta_path), matched)
+    write_batch(tr.register_last_wins(batch, with_seq=True), meta_path, batch_id)
+    meta = batch_metadata(spark.read.parquet(meta_path).filter(F.col("batch") <= batch_id), matched)
     cleaned = tr.clean_matched(tr.attach_metadata(matched, meta))
     keys = read_before(spark, keys_path, batch_id)
     for kind in ("google_id", "isbn_13"):

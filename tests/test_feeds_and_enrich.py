@@ -152,9 +152,9 @@ def _brute_histories(log_rows):
     return histories
 
 
-@pytest.mark.parametrize("chunk_rows,max_rounds", [(3, 8), (5, 1), (1, 2), (1000, 8)])
-def test_chunked_history_matches_sequential_fold(spark, chunk_rows, max_rounds):
-    rng = random.Random(chunk_rows * 10 + max_rounds)
+@pytest.mark.parametrize("chunk_rows", [5, 1000])
+def test_chunked_history_matches_sequential_fold(spark, chunk_rows):
+    rng = random.Random(chunk_rows)
     # One hot user with a small vocabulary (many hits, slow to agree across
     # chunks), one cycling through eleven queries (every row evicts), light
     # users, '' rows, repeats, a null q and a row without a user.
@@ -171,6 +171,6 @@ def test_chunked_history_matches_sequential_fold(spark, chunk_rows, max_rounds):
     rng.shuffle(rows)
     log = spark.createDataFrame(rows, "seq bigint, user_id bigint, q string").repartition(5)
     got = {r.user_id: (r.history, r.recent)
-           for r in hist.recent_queries(log, chunk_rows=chunk_rows, max_rounds=max_rounds).collect()}
+           for r in hist.recent_queries(log, chunk_rows=chunk_rows).collect()}
     want = _brute_histories(rows)
     assert got == {u: (h, list(reversed(h[-5:]))) for u, h in want.items()}

@@ -70,17 +70,12 @@ def test_feed_stream_adds_each_number_once(spark):
     assert got.count() == got.select("acc_no").distinct().count()
 
 
-def test_batch_metadata_keeps_only_the_batch_keys_either_way(spark):
-    reg = spark.createDataFrame(
-        [(1, " A1 ", "v1", "p1", "b1"), (2, "A1", "v2", None, "b2"), (3, "B2", "w", "q", "c"),
-         (4, "C3", "x", "y", "z"), (5, "  ", "blank", "", "")],
-        "seq long, acc_no string, edition_volume string, publisher_info string, book_no string")
-    meta = tr.register_last_wins(reg)
-    recs = spark.createDataFrame([(" A1",), ("A1",), ("B2 ",), ("Z9",), (None,), ("",)], "original_id string")
-    want = {("A1", "v2", "", "b2"), ("B2", "w", "q", "c")}
-    for bound in (0, 100):
-        got = {tuple(r) for r in batch_metadata(meta, recs, max_keys=bound).collect()}
-        assert got == want
+def test_batch_metadata_takes_the_newest_row_of_the_batch_keys(spark):
+    """Made-up register rows: accession 2 comes again later, 3 is not asked for."""
+    meta = spark.createDataFrame([("1", 1, "a", -1), ("2", 2, "old", -1), ("3", 3, "c", -1), ("2", 9, "new", 0)],
+                                 "acc_no string, seq long, edition_volume string, batch int")
+    records = spark.createDataFrame([(" 1",), ("2",), ("4",), (None,)], "original_id string")
+    assert {tuple(r) for r in batch_metadata(meta, records).collect()} == {("1", "a"), ("2", "new")}
 
 
 def test_ingest_stream_adds_the_books_of_a_full_build(spark):
