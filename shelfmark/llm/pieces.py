@@ -56,8 +56,6 @@ class PrefixSegmenter:
 
     def may_follow(self, before: str, piece: str) -> bool:
         """Whether merging leaves ``before`` and ``piece`` apart, each in one piece."""
-        if len(piece) > 1 and piece not in self.scores:
-            return False
         known = self.merge(before + piece) == ([before, piece] if before else [piece])
         self.after.setdefault(before, {})[piece] = known
         return known
@@ -65,14 +63,13 @@ class PrefixSegmenter:
     def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
         """Pieces of each word.  Unsorted words give the same pieces, at more cost."""
         previous, last, state = "", [""], [self.after.setdefault("", {}) if self.merging else 0.0]
-        step = self._merged_step if self.merging else self._scored_step
+        step = self._merged_steps if self.merging else self._scored_steps
         for word in words:
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
             del last[shared + 1:], state[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                step(word, end, last, state)
+            step(word, shared, last, state)
             previous = word
             pieces, end = [], len(word)
             while end:
@@ -80,26 +77,30 @@ class PrefixSegmenter:
                 end -= len(last[end])
             yield pieces[::-1]
 
-    def _merged_step(self, word: str, end: int, last: list[str], state: list[dict[str, bool]]) -> None:
-        """The one piece that ends here and may follow the path to its start."""
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            follows = state[start].get(piece)
-            if follows or follows is None and self.may_follow(last[start], piece):
-                last.append(piece)
-                state.append(self.after.setdefault(piece, {}))
-                return
-        raise ValueError(f"no merged path reaches {word[:end]!r}")
-
-    def _scored_step(self, word: str, end: int, last: list[str], state: list[float]) -> None:
-        """The piece that ends here with the best total score."""
-        best, choice = state[end - 1] + self.scores.get(word[end - 1], self.unknown), word[end - 1]
-        for start in range(max(0, end - self.longest), end - 1):
-            score = self.scores.get(word[start:end])
-            if score is not None and state[start] + score > best:
-                best, choice = state[start] + score, word[start:end]
-        last.append(choice)
-        state.append(best)
+    def _merged_steps(self, word: str, shared: int, last: list[str], state: list[dict[str, bool]]) -> None:
+        """For each further character, the one piece that ends there and may follow the path to its start."""
+        scores = self.scores
+        for end in range(shared + 1, len(word) + 1):
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                follows = state[start].get(piece)
+                if follows or follows is None and (piece in scores or start == end - 1) and self.may_follow(last[start], piece):
+                    break
+            else:
+                raise ValueError(f"no merged path reaches {word[:end]!r}")
+            last.append(piece)
+            state.append(self.after.setdefault(piece, {}))
+
+    def _scored_steps(self, word: str, shared: int, last: list[str], state: list[float]) -> None:
+        """For each further character, the piece that ends there with the best total score."""
+        for end in range(shared + 1, len(word) + 1):
+            best, choice = state[end - 1] + self.scores.get(word[end - 1], self.unknown), word[end - 1]
+            for start in range(max(0, end - self.longest), end - 1):
+                score = self.scores.get(word[start:end])
+                if score is not None and state[start] + score > best:
+                    best, choice = state[start] + score, word[start:end]
+            last.append(choice)
+            state.append(best)
 
 
 class PieceCodec:
@@ -142,12 +143,12 @@ class PieceCodec:
         words = pa.Array.from_buffers(pa.string(), begin.size, [
             None, pa.py_buffer(np.append(begin, data.size).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
         distinct = pc.replace_substring(words.dictionary, " ", MARK).to_pylist()
+        # The first words met are the frequent ones; beyond the limit, others are kept for this batch only.
         new = sorted(w for w in distinct if w not in self.known)
-        for word, pieces in zip(new, self.segmenter.segment(new)):
-            self.known[word] = self.word_ids(pieces)
-        found = [self.known[w] for w in distinct]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        own = {w: self.word_ids(pieces) for w, pieces in zip(new, self.segmenter.segment(new))}
+        found = [self.known.get(w) or own[w] for w in distinct]
+        if len(self.known) < KNOWN_WORDS:
+            self.known |= own
         flat = np.frombuffer(b"".join(found), np.int32)
         ids, ends = _gather(flat, np.cumsum([0, *map(len, found)]) // 4, words.indices.to_numpy())
         bounds = np.append(0, ends)[np.searchsorted(begin, offsets)]
