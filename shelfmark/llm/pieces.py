@@ -28,8 +28,8 @@ from shelfmark.llm.textbytes import small_batches, text_data, text_slices
 from shelfmark.llm.tokens import load_processor
 
 MARK = "▁"
-BATCH_BYTES = 1 << 20
-KNOWN_WORDS = 300_000
+BATCH_BYTES = 1 << 21
+KNOWN_WORDS = 20_000
 UNKNOWN_PENALTY = 10.0
 
 

@@ -25,6 +25,7 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.
 _BYTE_VALUES[SPACE] = 0
 
 SLICE_BYTES = 1 << 20
+STRETCH_BYTES = 1 << 18
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -93,10 +94,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     hashes, starts, at = [], [], 0
     while at < data.size:
-        stop = min(data.size, at + SLICE_BYTES)
+        stop = min(data.size, at + STRETCH_BYTES)
         while stop < data.size and not SPACE[data[stop]]:
-            gaps = np.flatnonzero(SPACE[data[stop:stop + SLICE_BYTES]])
-            stop = stop + int(gaps[0]) if gaps.size else min(data.size, stop + SLICE_BYTES)
+            gaps = np.flatnonzero(SPACE[data[stop:stop + STRETCH_BYTES]])
+            stop = stop + int(gaps[0]) if gaps.size else min(data.size, stop + STRETCH_BYTES)
         part = data[at:stop]
         inside = ~SPACE[part]
         first = inside.copy()
@@ -105,7 +106,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         first[own] = inside[own]
         begin = np.flatnonzero(first)
         if begin.size:
-            up, down = _powers(max(SLICE_BYTES * 2, 1 << int(part.size).bit_length()))
+            up, down = _powers(max(STRETCH_BYTES * 2, 1 << int(part.size).bit_length()))
             sums = np.add.reduceat(_BYTE_VALUES[part] * up[:part.size], begin)
             hashes.append(mix(sums * down[begin]))
             starts.append(begin + at)
