@@ -122,4 +122,5 @@ def identify_language(text: str | Column, model: tuple[list[str], np.ndarray]) -
                 at += len(part)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return identify(text)
+    # A filter on the result would otherwise be pushed below it, and every text be classified twice.
+    return identify.asNondeterministic()(text)

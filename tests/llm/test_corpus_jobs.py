@@ -111,6 +111,13 @@ def test_languages_are_told_apart(spark):
     assert {r[0].lang for r in rows(spark, texts).select(language.identify_language("text", unlearnt)).collect()} == {"und"}
 
 
+def test_a_filter_on_languages_classifies_once(spark):
+    model = ["en"], np.ones((1 << language.GRAM_BITS, 1), np.float32)
+    found = rows(spark, ["some text"]).withColumn("found", language.identify_language("text", model)).filter("found.lang = 'en'")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in found.collect()] == [0]
+
+
 def test_ordinal_grades_follow_their_words():
     pick = np.random.default_rng(2)
     levels = pick.integers(0, 3, 900)
