@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.books import present
+from shelfmark.functions.books import extract_isbn, lookup_request, present
 from shelfmark.functions.text import clean_text, word_tokens
 from shelfmark.sources.jsonl import PAYLOAD_COLUMNS, one_json_value, valid_records
 
@@ -226,9 +226,32 @@ def outcomes_by_day(responses: DataFrame) -> DataFrame:
             .withColumn("found_rate", F.col("found") / F.col("requests")))
 
 
+def funnel_by_day(register: DataFrame, responses: DataFrame, books: DataFrame) -> DataFrame:
+    """Register rows looked up, found and loaded, per UTC day their request was first logged.
+
+    A row is loaded when the catalogue has the found volume's provider id or ISBN-13.
+    Copies of a book share one request, so requests are counted before the joins.
+    """
+    asked = (titled(register).groupBy(lookup_request("clean_title", "clean_author").alias("request"))
+             .agg(F.count(F.lit(1)).alias("_rows")))
+    known = [books.select(present(c).alias(key)).filter(F.col(key).isNotNull()).distinct().withColumn(f"{key}_held", F.lit(True))
+             for c, key in (("google_id", "_gid"), ("isbn_13", "_isbn"))]
+    resolved = resolve_requests(responses, first_seen=True).select(
+        "request", "found", F.to_date("first_seen").alias("day"), present("google_id").alias("_gid"),
+        present(extract_isbn("industry_identifiers", "ISBN_13")).alias("_isbn"))
+    rows = asked.join(resolved, "request").join(known[0], "_gid", "left").join(known[1], "_isbn", "left")
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("_rows")).otherwise(0))
+
+    return (rows.groupBy("day").agg(
+        F.sum("_rows").alias("looked_up"), total(F.col("found")).alias("found"),
+        total(F.col("found") & (F.col("_gid_held").isNotNull() | F.col("_isbn_held").isNotNull())).alias("loaded"))
+        .withColumn("found_rate", F.col("found") / F.col("looked_up")))
+
+
 def backfill_identifiers(books: DataFrame, volumes: DataFrame) -> DataFrame:
     """Each book's identifier list from the provider snapshot ([] when none)."""
-    from shelfmark.functions.books import extract_isbn
     vols = volumes.select(F.col("google_id").alias("_gid"), F.col("industry_identifiers").alias("_ids"))
     joined = books.join(vols, present(books["google_id"]) == F.col("_gid"), "left")
     ids = F.coalesce(F.col("_ids"), F.array().cast("array<struct<type: string, identifier: string>>"))

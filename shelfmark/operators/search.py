@@ -9,7 +9,7 @@ from shelfmark.functions.books import present
 from shelfmark.functions.display import (
     PLACEHOLDER_THUMBNAIL, escape_html, primary_category, snippet, with_default,
 )
-from shelfmark.functions.text import like_contains
+from shelfmark.functions.text import fold_ascii, like_contains
 from shelfmark.operators.vectors import nearest_vectors
 
 PAGE_SIZE = 15
@@ -184,8 +184,6 @@ def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int
     with the exact LIKE.  Queries made of wildcards only match on text length
     and join on the number of '_' they hold.  ISBN-13 equality is an equi-join.
     """
-    from shelfmark.functions.text import fold_ascii
-
     qs = (queries.select(F.col(query_col).alias("q"))
           .filter(F.char_length("q") >= min_length).distinct())
     segments = F.filter(F.split(fold_ascii("q"), "[%_]", -1), lambda s: s != "")
@@ -201,7 +199,7 @@ def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int
         posting = book_text.select(
             "id", F.explode(F.array_union(F.coalesce(_grams(F.col("_t"), g), F.array().cast("array<string>")),
                                           F.coalesce(_grams(F.col("_a"), g), F.array().cast("array<string>"))))
-            .alias("gram"))
+            .alias("gram")).join(q_g.select("gram").distinct(), "gram", "left_semi")
         freq = posting.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
         rarest = (q_g.join(freq, "gram", "left")
                   .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), "gram")).alias("gram")))
@@ -224,3 +222,20 @@ def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int
                .select("q", "id"))
     by_isbn = qs.join(books.select(F.col("isbn_13").alias("q"), "id"), "q").select("q", "id")
     return checked.unionByName(by_isbn).distinct()
+
+
+def unmet_searches(log: DataFrame, books: DataFrame, register: DataFrame, min_length: int = 3) -> DataFrame:
+    """Logged searches that find no book, with their demand and whether the register holds a fitting one.
+
+    Searches that differ only in the case of A-Z are one.  A search is met when
+    it finds a book by keyword or equals an ISBN-13 or ISBN-10.
+    """
+    asked = (log.filter(F.char_length("q") >= min_length).groupBy(fold_ascii("q").alias("q"))
+             .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("user_id").alias("users"), F.max("ts").alias("last_ts")))
+    isbns = books.select(F.explode(F.array(fold_ascii("isbn_13"), fold_ascii("isbn_10"))).alias("q"))
+    unmet = (asked.join(keyword_matches_batch(asked, books, min_length), "q", "left_anti")
+             .join(isbns.filter(F.col("q").isNotNull()), "q", "left_anti"))
+    shelf = register.select(F.col("seq").alias("id"), "title", F.col("author").alias("authors"),
+                            F.lit(None).cast("string").alias("isbn_13"))
+    owned = keyword_matches_batch(unmet, shelf, min_length).select("q").distinct().withColumn("owned", F.lit(True))
+    return unmet.join(owned, "q", "left").withColumn("owned", F.coalesce("owned", F.lit(False)))

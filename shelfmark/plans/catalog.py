@@ -221,3 +221,10 @@ def merge_duplicates(spark: SparkSession, root: str) -> DataFrame:
     merged = dedup.merge_by_identity(_with_identity(spark, root), fields)
     return merged.select("identity", "seq", "title", "subtitle", "description", "isbn_13",
                          "isbn_10", "google_id", "published_date", "page_count")
+
+
+def book_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The copies the library holds of every catalogue book, with their call numbers."""
+    return cat.book_copies(read_table(spark, root, "catalog_books", "id", "isbn_13", "google_id"),
+                           read_table(spark, root, "lookup_lines", "seq", "line"),
+                           read_table(spark, root, "accession_register"))

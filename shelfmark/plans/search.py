@@ -121,6 +121,13 @@ def keyword_search_batch(spark: SparkSession, root: str, min_length: int = 3) ->
     return srch.keyword_matches_batch(log, _books(spark, root, "id", "title", "authors", "isbn_13"), min_length)
 
 
+def unmet_searches(spark: SparkSession, root: str, min_length: int = 3) -> DataFrame:
+    """Logged searches the catalogue cannot answer, how often they came, and whether the library owns a fitting book."""
+    return srch.unmet_searches(read_table(spark, root, "search_log", "q", "user_id", "ts"),
+                               _books(spark, root, "id", "title", "authors", "isbn_13", "isbn_10"),
+                               read_table(spark, root, "accession_register", "seq", "title", "author"), min_length)
+
+
 def isbn_lookup(spark: SparkSession, root: str, isbn: str = "9780001149236") -> DataFrame:
     """The catalogue book whose ISBN-13 or ISBN-10 equals ``isbn`` (lowest id)."""
     books = _books(spark, root, "id", "title", "authors", "isbn_13", "isbn_10", "google_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "accession_register", "bib_exports", "shelf_pages", "provider_volumes",
     "provider_responses", "lookup_lines", "catalog_books", "book_vectors",
-    "search_requests", "search_log",
+    "search_requests", "search_log", "text_index",
 )
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shelfmark.operators import ivf
 from shelfmark.operators import search as srch
 from shelfmark.operators.vectors import nearest_vectors
+from shelfmark.plans import index
+from shelfmark.session import scratch_path
 
 HIT_DDL = "query_id bigint, doc_id string, distance double, rank int"
 BOOK_DDL = "id bigint, isbn_13 string, google_id string"
@@ -77,11 +79,37 @@ def test_cell_search_recall_is_measured(spark):
                                     "doc_id string, embedding array<float>")
     requests = spark.createDataFrame([(i, v) for i, v in enumerate(unit(base[::12] + 0.05))],
                                      "query_id bigint, embedding array<float>")
-    cells = ivf.build_cells(vectors, n_cells=6)
-    approx = ivf.approx_nearest(requests, cells, 5)
-    exact = nearest_vectors(requests, vectors, 5)
-    measured = ivf.recall(approx, exact).agg(F.avg("recall")).first()[0]
-    assert measured >= 0.9
+    path = scratch_path(spark, "cells-test")
+    ivf.build_cell_index(vectors, path, cells=6, k=5)
+    found = ivf.search_index(requests, path, 5).select("query_id", "doc_id")
+    exact = nearest_vectors(requests, vectors, 5).select("query_id", "doc_id")
+    assert found.intersect(exact).count() >= 0.9 * exact.count()
+    assert ivf.stored_vectors(spark, path).count() == vectors.count()
+
+
+def test_ties_at_the_edge_go_to_the_lowest_ids(spark):
+    vectors = spark.createDataFrame([(f"d{i:04d}", [1.0, 2.0]) for i in range(5000, 0, -1)] + [("zero", [0.0, 0.0])],
+                                    "doc_id string, embedding array<float>")
+    requests = spark.createDataFrame([(1, [2.0, 4.0])], "query_id bigint, embedding array<float>")
+    assert [r.doc_id for r in nearest_vectors(requests, vectors, 3).orderBy("rank").collect()] == ["d0001", "d0002", "d0003"]
+    assert nearest_vectors(requests, vectors.limit(0), 3).count() == 0
+    zero = nearest_vectors(requests, vectors.filter("doc_id = 'zero'"), 3, zero_distance=1.0).first()
+    assert zero.distance == 1.0
+
+
+def test_refreshed_text_index_is_stable(spark):
+    # Books, searches and stored rows are made up for the test.
+    books = spark.createDataFrame([(1, "Rivers of ice", "i1"), (2, "Desert roads", "i2")], "id bigint, title string, isbn_13 string")
+    for name in ("subtitle", "authors", "categories", "description", "google_id"):
+        books = books.withColumn(name, F.lit(None).cast("string"))
+    empty = "doc_id string, document string, embedding array<float>, metadata struct<book_id: bigint, title: string, isbn_13: string>, encoder string"
+    meta = (9, "", "")
+    stored = spark.createDataFrame([("i1", "Title: Rivers of ice", [1.0], meta, "other"), ("gone", "Old", [1.0], meta, "other")], empty)
+    first = index.refresh_text_index(books, stored, scratch_path(spark, "text-test"))
+    assert sorted((r.doc_id, r.encoder, r.refreshed) for r in first.collect()) == [
+        ("gone", "other", False), ("i1", "words-384", True), ("i2", "words-384", True)]
+    again = index.refresh_text_index(books, first.drop("refreshed"), scratch_path(spark, "text-test"))
+    assert again.filter("refreshed").isEmpty() and again.count() == 3
 
 
 def test_result_page_three_of_thirty_one(spark):
