@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.running import total_before, unit_random
+from shelfmark.llm.running import total_before, unit_random, with_group
 from shelfmark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -68,7 +68,7 @@ def mixture(documents: DataFrame, weights: Sequence[float], share: float = 1.0,
         .withColumn("chance", F.col("expected") - F.col("certain"))
         .withColumn("rest", F.col("target") - F.col("certain") * F.col("source_size")).drop("source"), "targets")
     odds = F.col("random") / (1 - F.col("random")) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = (sizes.drop("source").join(targets, "stratum")
+    ranked = (with_group(sizes.drop("source"), targets, "stratum")
               .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(F.col("random"))))
     ranked = materialize(total_before(ranked, "stratum", "rank", ["doc_id"], F.col("size"), "before")
                          .withColumn("fits", F.col("before") + F.col("size") <= F.col("rest")), "ranked")
@@ -77,10 +77,10 @@ def mixture(documents: DataFrame, weights: Sequence[float], share: float = 1.0,
     gaps = ranked.groupBy("stratum").agg(
         (F.first("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("before") + F.col("size"))), F.lit(0))).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
-    closing = (ranked.filter("NOT fits").join(gaps, "stratum").filter(miss < F.col("gap")).groupBy("stratum")
+    closing = (with_group(ranked.filter("NOT fits"), gaps, "stratum").filter(miss < F.col("gap")).groupBy("stratum")
                .agg(F.min_by("doc_id", F.struct(miss, "rank", "doc_id")).alias("closing")))
     chosen = F.col("fits") | F.coalesce(F.col("doc_id") == F.col("closing"), F.lit(False))
-    return (ranked.join(closing, "stratum", "left")
+    return (with_group(ranked, closing, "stratum", "left")
             .withColumn("copies", (F.col("certain") + chosen.cast("int")).cast("int"))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
 

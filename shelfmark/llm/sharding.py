@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.running import total_before, unit_random
+from shelfmark.llm.running import total_before, unit_random, with_group
 from shelfmark.session import materialize
 
 
@@ -29,7 +29,7 @@ def interleaved_shards(documents: DataFrame, shards: int, seed: int = 17) -> Dat
         (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         unit_random(seed, "doc_id").alias("shuffled"))
     counts = rows.groupBy("stratum").agg(F.count("*").alias("documents"))
-    ranked = total_before(rows, "stratum", "shuffled", ["doc_id"], F.lit(1), "rank").join(counts, "stratum")
+    ranked = with_group(total_before(rows, "stratum", "shuffled", ["doc_id"], F.lit(1), "rank"), counts, "stratum")
     ranked = materialize(ranked.select(
         "doc_id", "stratum", "size", "text_crc32", ((F.col("rank") + 0.5) / F.col("documents")).alias("fraction"),
         F.lit(0).alias("all")), "ranked")
