@@ -1,4 +1,4 @@
-"""Writers for the enrichment lines and the vector index."""
+"""Writer for the vector index."""
 
 from __future__ import annotations
 
@@ -9,19 +9,9 @@ from pyspark.sql import DataFrame
 from shelfmark.operators.encoders import TextEncoder
 
 
-def write_json_lines(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write records as JSON lines keeping null fields (Spark's default drops them)."""
-    records.write.mode(mode).option("ignoreNullFields", False).json(path)
-
-
 def write_index_snapshot(index: DataFrame, path: str, encoder: TextEncoder) -> None:
     """Write an index snapshot and record the encoder's name and dimension beside it."""
     index.write.mode("errorifexists").parquet(path)
     spark = index.sparkSession
     meta = json.dumps({"encoder": encoder.name, "dimension": encoder.dim})
     spark.createDataFrame([(meta,)], "encoder string").coalesce(1).write.mode("overwrite").text(path + ".encoder")
-
-
-def read_encoder_info(spark, path: str) -> dict:
-    """Encoder name and dimension recorded with an index snapshot."""
-    return json.loads(spark.read.text(path + ".encoder").first()[0])
