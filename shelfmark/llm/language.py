@@ -6,6 +6,11 @@ regression, one language against the rest, is fitted on a bounded labelled sampl
 over Nystroem landmarks.  The kernel is linear in n-gram presence, so landmarks and
 coefficients fold into one weight matrix, and a batch of texts is scored by one
 matrix product.
+
+A long text has almost every n-gram of its alphabet, so presence in the whole of it
+says little.  Texts are therefore cut into even stretches of at most 16 kB, which are
+learnt and scored like short texts, and a text's score is the mean over all of its
+stretches.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from shelfmark.llm.textbytes import LOWER, small_batches, text_data, text_slices
 LONGEST_GRAM = 4
 GRAM_BITS = 15
 BATCH_TEXTS = 64
+STRETCH_BYTES = 1 << 14
 UNDETERMINED = "und"
 
 _LETTER = np.zeros(256, bool)
@@ -46,6 +52,27 @@ def gram_presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+def stretches(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where even stretches of each text start (and the last one ends), and the number of stretches of each text."""
+    sizes = np.diff(offsets)
+    counts = np.maximum(1, -(-sizes // STRETCH_BYTES))
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = np.repeat(offsets[:-1], counts) + place * np.repeat(sizes, counts) // np.repeat(counts, counts)
+    return np.append(starts, offsets[-1]), counts
+
+
+def mean_margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """A row per text and a column per language: the mean margin of the text's stretches."""
+    data, offsets = text_data(texts)
+    cuts, counts = stretches(offsets)
+    margins = np.empty((len(cuts) - 1, weights.shape[1]), np.float32)
+    for at in range(0, len(margins), BATCH_TEXTS):
+        own = cuts[at:at + BATCH_TEXTS + 1]
+        grams = gram_presence(data[own[0]:own[-1]], own - own[0]).astype(np.float32)
+        margins[at:at + BATCH_TEXTS] = grams @ weights / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
+    return np.add.reduceat(margins, np.cumsum(counts) - counts, axis=0) / counts[:, None]
+
+
 def _batches(arrays: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, list[pa.Array]]]:
     for texts in arrays:
         whole = pa.RecordBatch.from_arrays([texts], ["text"])
@@ -63,6 +90,13 @@ def has_letters(texts: pa.Array) -> np.ndarray:
     return found
 
 
+def _stretch(text: str, count: str, place: Column) -> Column:
+    """The bytes of one of a text's ``count`` even stretches, cut as :func:`stretches` does."""
+    size = F.octet_length(text).cast("long")
+    start, end = (F.floor((place + k) * size / F.col(count)).cast("int") for k in (0, 1))
+    return F.substring(F.col(text).cast("binary"), start + 1, end - start)
+
+
 def _packed_presence(text: str) -> Column:
     @F.arrow_udf("binary")
     def pack(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -77,18 +111,24 @@ def fit_languages(documents: DataFrame, per_language: int = 300, landmarks: int
                   ridge: float = 1e-2) -> tuple[list[str], np.ndarray]:
     """Learn from ``text`` and ``lang``: the languages, and a weight for each n-gram and language.
 
-    Rows without text or language are skipped.  About ``per_language`` texts of each
+    Rows without text or language are skipped.  About ``per_language`` stretches of each
     language are drawn by hash, each as 4 kB of n-gram presence, and ``landmarks`` of
     them span the kernel space.
     """
     small_batches(documents.sparkSession)
-    labelled = documents.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
+    labelled = (documents.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
+                .withColumn("stretches", F.greatest(F.lit(1), F.ceil(F.octet_length("text") / STRETCH_BYTES)).cast("int")))
+    counts = {lang: n for lang, n in labelled.groupBy("lang").agg(F.sum("stretches")).collect()}
     if not counts:
         return [], np.zeros((1 << GRAM_BITS, 0), np.float32)
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
-    sample = (labelled.withColumn("order", unit_random(31, "text")).filter(F.col("order") < shares[F.col("lang")])
-              .select("lang", "order", _packed_presence("text").alias("grams")).toPandas().sort_values(["order", "lang"]))
+    drawn = F.filter(F.sequence(F.lit(0), F.col("stretches") - 1),
+                     lambda place: unit_random(31, "hash", place) < shares[F.col("lang")])
+    parts = F.transform("drawn", lambda place: F.struct(
+        unit_random(31, "hash", place).alias("order"), _stretch("text", "stretches", place).alias("part")))
+    sample = (labelled.withColumn("hash", F.xxhash64(F.lit(31), "text")).withColumn("drawn", drawn)
+              .filter(F.size("drawn") > 0).select("lang", F.inline(parts))
+              .select("lang", "order", _packed_presence("part").alias("grams")).toPandas().sort_values(["order", "lang"]))
     languages = sorted(sample["lang"].unique())
     grams = np.unpackbits(np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1), axis=1)
     grams = grams.astype(np.float32) / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True, dtype=np.float32), 1))
@@ -114,8 +154,7 @@ def identify_language(text: str | Column, model: tuple[list[str], np.ndarray]) -
             best, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
             at = 0
             for part in parts if languages else []:
-                grams = gram_presence(*text_data(part)).astype(np.float32)
-                each = grams @ weights / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
+                each = mean_margins(part, weights)
                 known, rows = has_letters(part), slice(at, at + len(part))
                 best[rows] = np.where(known, each.argmax(axis=1), len(languages))
                 scores[rows] = np.where(known, np.clip((each.max(axis=1) + 1) / 2, 0, 1), 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SLICES = 4096
 
 
-def unit_random(seed: int, *columns: str) -> Column:
+def unit_random(seed: int, *columns: str | Column) -> Column:
     """A repeatable number in [0, 1) for each row, evenly spread."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(2**53))
 

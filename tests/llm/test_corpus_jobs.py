@@ -111,6 +111,33 @@ def test_languages_are_told_apart(spark):
     assert {r[0].lang for r in rows(spark, texts).select(language.identify_language("text", unlearnt)).collect()} == {"und"}
 
 
+def test_languages_of_book_length_texts(spark):
+    """Two made-up languages with the same letters and other habits; whole books of both have the same n-grams."""
+    def book(common, rare, size, seed):
+        pick = np.random.default_rng(seed)
+        words = ["".join(pick.choice(list("aeiknotrs"), pick.integers(2, 5))) for _ in range(4000)]
+        chosen = pick.choice([*common, *rare, *words], size // 4,
+                             p=[0.3 / len(common)] * len(common) + [2e-4 / len(rare)] * len(rare) + [0.6998 / 4000] * 4000)
+        return " ".join(chosen)
+
+    one, other = ["zab", "zeb", "zib", "zob"], ["bax", "bex", "bix", "box"]
+    learnt = [book(one, other, 1500, k) for k in range(60)] + [book(other, one, 1500, k) for k in range(60, 120)]
+    learnt += [book(one, other, 300_000, 120), book(other, one, 300_000, 121)]
+    model = language.fit_languages(rows(spark, learnt, lang=["xx"] * 60 + ["yy"] * 60 + ["xx", "yy"]))
+    books = [book(one, other, 3_000_000, 200), book(other, one, 3_000_000, 201)]
+    texts = [*books, *(b[:10_000] for b in books)]
+    found = [r[0] for r in rows(spark, texts).select(language.identify_language("text", model)).collect()]
+    assert [r.lang for r in found] == ["xx", "yy"] * 2
+    assert all(abs(whole.score - page.score) < 0.1 for whole, page in zip(found[:2], found[2:]))
+
+
+def test_stretches_cover_every_text():
+    offsets = np.array([0, 0, 5, 5 + language.STRETCH_BYTES, 6 + 4 * language.STRETCH_BYTES])
+    cuts, counts = language.stretches(offsets)
+    assert counts.tolist() == [1, 1, 1, 4] and set(offsets) <= set(cuts)
+    assert np.diff(cuts).min() >= 0 and np.diff(cuts).max() <= language.STRETCH_BYTES
+
+
 def test_a_filter_on_languages_classifies_once(spark):
     model = ["en"], np.ones((1 << language.GRAM_BITS, 1), np.float32)
     found = rows(spark, ["some text"]).withColumn("found", language.identify_language("text", model)).filter("found.lang = 'en'")
