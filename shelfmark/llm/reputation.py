@@ -5,10 +5,17 @@ towards its suffix's, and that towards the share of all pages.  Each level is a
 beta-binomial prior whose strength comes from how much the groups of that level
 differ.  A host is blocked only if even the lower posterior bound of its bad share
 is above the limit, so hosts with few labelled pages pass.
+
+Suffixes are those of the Public Suffix List (``public_suffix_list.dat``, from
+https://publicsuffix.org/list/, Mozilla Public License 2.0), its section of hosting
+services included: sites under ``co.uk`` or ``github.io`` have owners of their own.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +43,41 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def public_suffixes() -> pa.Table:
+    """Each ``rule`` of the list: the end of a host that it fits, the number of ``labels`` of the suffix, and whether it is an exception."""
+    found: dict[str, tuple[int, bool]] = {}
+    for line in resources.files(__package__).joinpath("public_suffix_list.dat").read_text("utf-8").splitlines():
+        if not line.strip() or line.startswith("//"):
+            continue
+        name = line.split()[0]
+        exception, labels = name.startswith("!"), name.count(".") + 1
+        name = name.removeprefix("!").removeprefix("*.")
+        for form in {name, name.encode("idna").decode()}:
+            found[form] = max(found.get(form, (0, False)), (labels - exception, exception))
+    return pa.table({"rule": list(found), "labels": pa.array([x[0] for x in found.values()], pa.int32()),
+                     "exception": [x[1] for x in found.values()]})
+
+
+def with_domain(hosts: DataFrame) -> DataFrame:
+    """Add the registered ``domain`` and the public ``suffix`` of each distinct ``host``, without its port.
+
+    Numeric addresses are domains of their own with an empty suffix.
+    """
+    rules = public_suffixes()
+    deepest = max(rule.count(".") for rule in rules["rule"].to_pylist()) + 1
+    site = F.regexp_replace("host", r"\.?(:[0-9]*)?$", "")
+    ends = F.transform(F.sequence(F.lit(1), F.least(F.size(F.split("site", r"\.")), F.lit(deepest))),
+                       lambda n: F.call_function("substring_index", F.col("site"), F.lit("."), -n))
+    fitting = (hosts.withColumn("site", site).withColumn("rule", F.explode(F.array_distinct(ends)))
+               .join(F.broadcast(hosts.sparkSession.createDataFrame(rules)), "rule", "left"))
+    labels = F.coalesce(F.max_by("labels", F.struct("exception", "labels")), F.lit(1))
+    address = F.col("site").rlike(r"^[0-9.]+$|^\[")
+    last = lambda n: F.when(address, F.col("site")).otherwise(F.call_function("substring_index", F.col("site"), F.lit("."), -n))
+    return (fitting.groupBy(*hosts.columns, "site").agg(labels.alias("labels"))
+            .withColumn("domain", last(F.col("labels") + 1))
+            .withColumn("suffix", F.when(address, "").otherwise(last(F.col("labels")))).drop("site", "labels"))
+
+
 def _with_strength(groups: DataFrame) -> DataFrame:
     """Add ``strength``: how many pages the prior of groups with ``bad`` and ``seen`` counts for."""
     spread = groups.agg(F.count("*").alias("n"), F.sum("seen").alias("all"), F.sum("bad").alias("all_bad"),
@@ -64,8 +106,7 @@ def host_reputation(pages: DataFrame, limit: float = 0.5, deviations: float = 1.
     unknown).  Returns ``host``, ``seen`` (labelled pages), ``bad_share`` (posterior
     mean), ``lower_bound`` and ``blocked``.
     """
-    hosts = (pages.groupBy("host").agg(F.count("bad").alias("seen"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-             .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+    hosts = with_domain(pages.groupBy("host").agg(F.count("bad").alias("seen"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
     every = suffixes.agg(((F.sum("bad") + 0.5) / (F.sum("seen") + 1)).alias("prior"))

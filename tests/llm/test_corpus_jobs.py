@@ -199,3 +199,20 @@ def test_urls_are_judged_by_rule_then_reputation(spark):
     assert (found[0].host, found[0].path, found[5].path, found[6].host, found[8].host) == ("a.com", "/en/1", "", "", "")
     assert [found[k].verdict for k in (0, 1, 6, 9, 49, 89)] == ["block", "allow", "allow", "block", "allow", "allow"]
     assert reputation.judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_registered_domains(spark):
+    """Hosts made up for the test, and the domain and suffix of each."""
+    expected = {"a.b.shop.co.uk": ("shop.co.uk", "co.uk"), "shop.co.uk:8080": ("shop.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
+                "w.example.com:80": ("example.com", "com"), "x.y.ck": ("x.y.ck", "y.ck"), "a.www.ck": ("www.ck", "ck"),
+                "me.github.io": ("me.github.io", "github.io"), "a.b.unlisted": ("b.unlisted", "unlisted"), "": ("", ""),
+                "10.0.0.1:90": ("10.0.0.1", ""), "[::1]:90": ("[::1]", ""), "localhost": ("localhost", "localhost")}
+    found = reputation.with_domain(spark.createDataFrame([(h,) for h in expected], "host string")).collect()
+    assert len(found) == len(expected) and {r.host: (r.domain, r.suffix) for r in found} == expected
+
+
+def test_bad_domain_under_a_suffix_of_two_parts(spark):
+    """One site with many thinly labelled subdomains among good ones, made up for the test."""
+    made = [(f"s{k}.bad.co.uk", 1) for k in range(60)] + [(f"www.good{k}.co.uk", 0) for k in range(60) for _ in range(5)]
+    found = reputation.host_reputation(spark.createDataFrame(made, "host string, bad int")).collect()
+    assert all(r.blocked == r.host.endswith("bad.co.uk") for r in found)
