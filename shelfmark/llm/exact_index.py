@@ -4,7 +4,8 @@ A directory maps key prefixes to buckets.  While a bucket is overfull, the
 directory doubles and that bucket splits by one more bit, so bucket sizes follow
 the texts and not a preset count.  The task that owns a bucket reads its entries
 in key order, compares the bytes of texts that share a key, and chains texts that
-differ.
+differ.  Entries carry the latest doc_id and the number of copies of their text, which
+the owner adds up.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.textbytes import small_batches, text_slices
 from shelfmark.session import materialize
 
+NO_ID = -2**63
 DIRECTORY_BITS = 16
 BUCKET_BYTES = 32 << 20
 ENTRY = "key long, sha256 string, text string, last_id long, copies long"
@@ -50,37 +52,70 @@ def _fingerprints(key_bits: int):
 
 
 def _entries(key_bits: int):
-    """One entry for each distinct text of a task, so copies meet before the shuffle."""
+    """One entry for each distinct text of a task, so copies meet before the shuffle.
+
+    Copies that come after the entry was handed on follow in one entry without text.
+    """
+    def made(digests: list[bytes], texts: pa.Array, seen: dict[bytes, tuple[int, int]]) -> pa.RecordBatch:
+        last, copies = zip(*(seen[d] for d in digests))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(_keys(digests, key_bits)), pa.array([d.hex() for d in digests]), texts,
+             pa.array(last, pa.int64()), pa.array(copies, pa.int64())], ["key", "sha256", "text", "last_id", "copies"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
+        seen: dict[bytes, tuple[int, int]] = {}
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 texts, digests = _fold(batch)
-                new = [k for k, d in enumerate(digests) if not (d in seen or seen.add(d))]
+                new = []
+                for k, (digest, doc_id) in enumerate(zip(digests, pc.fill_null(batch.column("doc_id"), NO_ID).to_pylist())):
+                    if digest not in seen:
+                        new.append(k)
+                    last, copies = seen.get(digest, (NO_ID, 0))
+                    seen[digest] = max(last, doc_id), copies + 1
                 if new:
                     own = [digests[k] for k in new]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(_keys(own, key_bits)), pa.array([d.hex() for d in own]), texts.take(pa.array(new))],
-                        ["key", "sha256", "text"])
+                    yield made(own, texts.take(pa.array(new)), seen)
+                    seen.update((d, (NO_ID, 0)) for d in own)
+        more = [d for d, (_, copies) in seen.items() if copies]
+        for at in range(0, len(more), 1000):
+            own = more[at:at + 1000]
+            yield made(own, pa.nulls(len(own), pa.string()), seen)
 
     return run
 
 
 def _own_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one entry of each text; ``chain`` numbers the different texts of one key."""
-    key, chain = None, []
+    """Merge the entries of each text; ``chain`` numbers the different texts of one key.
+
+    Entries come in key order, those without text last; they belong to the text of
+    their key with the same sha256.
+    """
+    names = ["bucket", "key", "sha256", "text", "last_id", "copies", "chain"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int32()]
+
+    def merged(entries: list[list]) -> pa.RecordBatch:
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*entries), types)]
+        return pa.RecordBatch.from_arrays([*columns[:3], columns[3].cast(pa.string()), *columns[4:]], names)
+
+    place, chain = None, []
     for batch in batches:
-        keep, places = [], []
-        for row, (bucket, own) in enumerate(zip(batch.column("bucket").to_pylist(), batch.column("key").to_pylist())):
-            if (bucket, own) != key:
-                key, chain = (bucket, own), []
-            text = batch.column("text")[row].as_buffer()
-            if not any(text.equals(other) for other in chain):
-                keep.append(row)
-                places.append(len(chain))
-                chain.append(pa.py_buffer(text.to_pybytes()))
-        kept = batch.take(pa.array(keep, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(places, pa.int32())], [*kept.schema.names, "chain"])
+        done = []
+        columns = [batch.column(name).to_pylist() for name in ("bucket", "key", "sha256", "last_id", "copies")]
+        for text, bucket, key, sha256, last_id, copies in zip(batch.column("text"), *columns):
+            if (bucket, key) != place:
+                done += chain
+                place, chain = (bucket, key), []
+            text = text.as_buffer().to_pybytes() if text.is_valid else None
+            same = next((e for e in chain if (e[2] == sha256 if text is None else e[3] == text)), None)
+            if same:
+                same[4:6] = max(same[4], last_id), same[5] + copies
+            else:
+                chain.append([bucket, key, sha256, text, last_id, copies, len(chain)])
+        if done:
+            yield merged(done)
+    if chain:
+        yield merged(chain)
 
 
 def grow_directory(slot_bytes: np.ndarray, bucket_bytes: int) -> np.ndarray:
@@ -117,25 +152,24 @@ def exact_groups(documents: DataFrame, key_bits: int = 64, bucket_bytes: int = B
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     prints = materialize(
         texts.mapInArrow(_fingerprints(key_bits), "doc_id long, key long, sha256 string, n_bytes long"), "fingerprints")
-    groups = prints.groupBy("sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"),
-                                          F.first("key").alias("key"), F.first("n_bytes").alias("n_bytes"))
+    distinct = prints.select("sha256", "key", "n_bytes").distinct()
     slot = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int").alias("slot")
     slot_bytes = np.zeros(1 << DIRECTORY_BITS, np.int64)
-    for place, held in groups.groupBy(slot).agg(F.sum("n_bytes")).collect():  # no more rows than slots
+    for place, held in distinct.groupBy(slot).agg(F.sum("n_bytes")).collect():  # no more rows than slots
         slot_bytes[place] = held
     directory = spark.createDataFrame(
         pa.table({"slot": np.arange(slot_bytes.size, dtype=np.int32), "bucket": grow_directory(slot_bytes, bucket_bytes)}))
 
-    entries = texts.mapInArrow(_entries(key_bits), "key long, sha256 string, text string").select("*", slot)
-    owned = (entries.join(F.broadcast(directory), "slot").select("bucket", "key", "sha256", "text")
-             .repartition("bucket").sortWithinPartitions("bucket", "key")
-             .mapInArrow(_own_buckets, "bucket long, key long, sha256 string, text string, chain int"))
+    entries = texts.mapInArrow(_entries(key_bits), ENTRY).select("*", slot)
+    owned = (entries.join(F.broadcast(directory), "slot").select("bucket", "key", "sha256", "text", "last_id", "copies")
+             .repartition("bucket").sortWithinPartitions("bucket", "key", F.col("text").isNull())
+             .mapInArrow(_own_buckets, f"bucket long, {ENTRY}, chain int"))
     if index_path:
         owned.write.parquet(index_path)
         index = spark.read.parquet(index_path)
     else:
         index = materialize(owned, "index")
-    held = index.select("sha256", "bucket", "chain").join(groups.select("sha256", "keep_id", "group_size"), "sha256")
+    held = index.select("sha256", F.nullif("last_id", F.lit(NO_ID)).alias("keep_id"), F.col("copies").alias("group_size"))
     return prints.join(held, "sha256").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.col("sha256").alias("text_sha256"))

@@ -87,3 +87,11 @@ def test_exact_groups_of_nothing(spark):
 
 def test_directory_splits_only_overfull_buckets():
     assert grow_directory(np.array([1, 1, 1, 1, 9, 1, 0, 0]), 5).tolist() == [0, 0, 0, 0, 4, 5, 6, 6]
+
+
+def test_the_index_holds_groups_and_copies(spark, tmp_path):
+    texts = ["a b", "A b", "c", None, "a B", ""] * 5
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    exact_groups(table, key_bits=1, index_path=str(tmp_path / "index")).count()
+    entries = spark.read.parquet(str(tmp_path / "index")).select("text", "last_id", "copies").collect()
+    assert sorted(map(tuple, entries)) == [("", 29, 10), ("a b", 28, 15), ("c", 26, 5)]
