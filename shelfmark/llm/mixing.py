@@ -3,7 +3,9 @@
 A source whose target is 1.4 times its size gives every document one certain
 copy; the remaining 0.4 is the chance of another.  Documents are ranked by random
 odds over inclusion odds (Rosen, "On sampling with probability proportional to
-size"), and the first ones are taken until their words fill the target.
+size"), and the first ones are taken until their words fill the target.  Documents of
+one source have equal chances, which makes this a random order: every word of a source
+is then as likely to be taken, while chances by size would favour long documents.
 """
 
 from __future__ import annotations
