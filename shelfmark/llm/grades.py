@@ -89,16 +89,19 @@ def _half(text: str | Column) -> Column:
 
 
 def fit_grades(rated: DataFrame, levels: int, sample_rows: int = 10_000) -> list[GradeModel]:
-    """Fit on ``text`` and ``grade`` (0 to ``levels`` - 1) of at most about ``sample_rows`` rows, drawn by hash.
+    """Fit on ``text`` and ``grade`` (0 to ``levels`` - 1) of at most about ``sample_rows`` texts, drawn by hash.
 
     Returns a model for each half of the texts, learnt from the other half.  Rows
-    without text or grade are skipped.  Without any rated row all texts get the
+    without text or grade are skipped, and copies of a text count once, with their
+    most frequent grade.  Without any rated row all texts get the
     middle of the scale.
     """
     small_batches(rated.sparkSession)
     rated = rated.select("text", F.col("grade").cast("int").alias("grade")).filter("text IS NOT NULL AND grade IS NOT NULL")
-    share = sample_rows / max(1, rated.select("grade").count())
-    sample = (rated.withColumn("order", unit_random(41, "text")).filter(F.col("order") < share)
+    rated = rated.withColumn("order", unit_random(41, "text"))
+    share = sample_rows / max(1, rated.select("order").distinct().count())
+    sample = (rated.filter(F.col("order") < share)
+              .groupBy("order").agg(F.first("text").alias("text"), F.mode("grade", True).alias("grade"))
               .select("grade", "order", _half("text").alias("half"), _marks("text").alias("marks"))
               .toPandas().sort_values(["order", "grade"]))
     models = []

@@ -111,14 +111,16 @@ def fit_languages(documents: DataFrame, per_language: int = 300, landmarks: int
                   ridge: float = 1e-2) -> tuple[list[str], np.ndarray]:
     """Learn from ``text`` and ``lang``: the languages, and a weight for each n-gram and language.
 
-    Rows without text or language are skipped.  About ``per_language`` stretches of each
+    Rows without text or language are skipped, and copies of a text count once.  About ``per_language`` stretches of each
     language are drawn by hash, each as 4 kB of n-gram presence, and ``landmarks`` of
     them span the kernel space.
     """
     small_batches(documents.sparkSession)
     labelled = (documents.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-                .withColumn("stretches", F.greatest(F.lit(1), F.ceil(F.octet_length("text") / STRETCH_BYTES)).cast("int")))
-    counts = {lang: n for lang, n in labelled.groupBy("lang").agg(F.sum("stretches")).collect()}
+                .withColumn("stretches", F.greatest(F.lit(1), F.ceil(F.octet_length("text") / STRETCH_BYTES)).cast("int"))
+                .withColumn("hash", F.xxhash64(F.lit(31), "text")))
+    distinct = labelled.select("lang", "hash", "stretches").distinct()
+    counts = {lang: n for lang, n in distinct.groupBy("lang").agg(F.sum("stretches")).collect()}
     if not counts:
         return [], np.zeros((1 << GRAM_BITS, 0), np.float32)
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
@@ -126,8 +128,8 @@ def fit_languages(documents: DataFrame, per_language: int = 300, landmarks: int
                      lambda place: unit_random(31, "hash", place) < shares[F.col("lang")])
     parts = F.transform("drawn", lambda place: F.struct(
         unit_random(31, "hash", place).alias("order"), _stretch("text", "stretches", place).alias("part")))
-    sample = (labelled.withColumn("hash", F.xxhash64(F.lit(31), "text")).withColumn("drawn", drawn)
-              .filter(F.size("drawn") > 0).select("lang", F.inline(parts))
+    sample = (labelled.withColumn("drawn", drawn)
+              .filter(F.size("drawn") > 0).select("lang", F.inline(parts)).dropDuplicates(["lang", "order"])
               .select("lang", "order", _packed_presence("part").alias("grams")).toPandas().sort_values(["order", "lang"]))
     languages = sorted(sample["lang"].unique())
     grams = np.unpackbits(np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1), axis=1)

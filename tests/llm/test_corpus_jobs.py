@@ -216,3 +216,16 @@ def test_bad_domain_under_a_suffix_of_two_parts(spark):
     made = [(f"s{k}.bad.co.uk", 1) for k in range(60)] + [(f"www.good{k}.co.uk", 0) for k in range(60) for _ in range(5)]
     found = reputation.host_reputation(spark.createDataFrame(made, "host string, bad int")).collect()
     assert all(r.blocked == r.host.endswith("bad.co.uk") for r in found)
+
+
+def test_samples_count_copies_once(spark, monkeypatch):
+    """A text that is most of its language leaves room for the others, and comes once."""
+    drawn = []
+    monkeypatch.setattr(grades, "fit_ordinal", lambda marks, levels, n: drawn.append(len(marks)))
+    texts = ["same text"] * 3000 + [f"text {k}" for k in range(50)]
+    grades.fit_grades(rows(spark, texts).selectExpr("text", "int(doc_id % 2) AS grade"), levels=2, sample_rows=100)
+    assert sum(drawn) == 51
+    made = rows(spark, ["aei " * 9] * 3000 + sentences("aeiknt", 5, 1) + sentences("oumlsr", 20, 2), lang=["xx"] * 3005 + ["yy"] * 20)
+    model = language.fit_languages(made, per_language=30)
+    found = rows(spark, sentences("aeiknt", 5, 3)).select(language.identify_language("text", model)).collect()
+    assert {r[0].lang for r in found} == {"xx"}
