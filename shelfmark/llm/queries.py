@@ -10,12 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import (exact_index, grades, language, minhash, mixing, pieces, quality_rules, reputation, sharding,
-                           tokens)
+from shelfmark.llm import (exact_index, grades, language, minhash, mixing, phrases, pieces, quality_rules, reputation,
+                           sharding, tokens, word_bpe)
 from shelfmark.session import materialize
 from shelfmark.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
@@ -23,9 +24,9 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
              "net/fr/": "block"}
 
 
-def tokenizer_path() -> str:
-    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A model in the folder that ``TOKENIZER_DIR`` names, the SentencePiece one if not said otherwise."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,3 +108,17 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents have the same text but for the case of A-Z; the latest of each group stays."""
     return exact_index.exact_groups(read_table(spark, sf_dir, "documents", "doc_id", "text")).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def word_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Length of every document in byte-pair tokens, with digests of its ids and of the decoded text."""
+    encoded = word_bpe.with_token_ids(read_table(spark, sf_dir, "documents", "doc_id", "text"), tokenizer_path(WORD_TOKENIZER_FILE))
+    return encoded.select("doc_id", "n_tokens",
+                          F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 best collocations of every language."""
+    found = phrases.collocations(read_table(spark, sf_dir, "documents", "text", "lang"), "lang", least=30)
+    return found.select(F.col("group").alias("lang"), *[c if c == "phrase" else F.col(c).cast("long").alias(c) for c in found.columns[1:]])

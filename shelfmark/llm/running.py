@@ -19,9 +19,10 @@ def unit_random(seed: int, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(2**53))
 
 
-def with_group(rows: DataFrame, groups: DataFrame, group: str, how: str = "inner", parts: int = 64) -> DataFrame:
-    """Join rows, which have a ``doc_id``, to the one row of their group; a large group is spread over ``parts`` keys."""
-    spread = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+def with_group(rows: DataFrame, groups: DataFrame, group: str, how: str = "inner", parts: int = 64,
+               spread_by: str = "doc_id") -> DataFrame:
+    """Join rows to the one row of their group; a large group is spread over ``parts`` keys by the hash of a column."""
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
     copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return spread.join(copies, [group, "_part"], how).drop("_part")
 

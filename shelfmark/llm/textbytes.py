@@ -39,6 +39,21 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
         at = stop
 
 
+def gathered(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches until their texts hold ``max_bytes``; one longer text stands alone."""
+    held, size = [], 0
+    for whole in batches:
+        for part in text_slices(whole, column, max_bytes):
+            ends = text_offsets(part.column(column))
+            if held and size + int(ends[-1] - ends[0]) > max_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(part)
+            size += int(ends[-1] - ends[0])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand Python workers at most ``rows`` rows at a time; texts are long, and batches go by rows."""
     if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > rows:
@@ -132,3 +147,28 @@ def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Iterator
         for k in range(span):
             total = total * np.uint64(_BASE) + words[k:words.size - span + 1 + k]
         yield np.unique(mix(total))
+
+
+def coded_words(texts: pa.Array, gaps: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words as bytes, the number of each word in that list, and each text's first word (one more than texts).
+
+    ``gaps`` marks the byte values that stand between words.  Null texts have no words.
+    """
+    words, codes, begin, offsets = placed_words(*text_data(texts), gaps)
+    return words, codes, np.searchsorted(begin, offsets)
+
+
+def placed_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`coded_words`, with the byte where each word begins; texts lie end to end in ``data``."""
+    inside = ~gaps[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    own = offsets[:-1][np.diff(offsets) > 0]
+    first[own] = inside[own]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    begin = np.flatnonzero(first)
+    ends = np.cumsum(np.flatnonzero(last) + 1 - begin)
+    words = pa.Array.from_buffers(pa.binary(), begin.size, [
+        None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[inside])]).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), begin, offsets
