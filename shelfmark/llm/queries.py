@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import (exact_index, grades, language, minhash, mixing, phrases, pieces, quality_rules, reputation,
-                           sharding, tokens, word_bpe)
+from shelfmark.llm import (divergence, exact_index, grades, language, minhash, mixing, phrases, pieces, quality_rules,
+                           reputation, sharding, tokens, word_bpe)
 from shelfmark.session import materialize
 from shelfmark.tables import read_table
 
@@ -122,3 +122,8 @@ def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2000 best collocations of every language."""
     found = phrases.collocations(read_table(spark, sf_dir, "documents", "text", "lang"), "lang", least=30)
     return found.select(F.col("group").alias("lang"), *[c if c == "phrase" else F.col(c).cast("long").alias(c) for c in found.columns[1:]])
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set each one apart."""
+    return divergence.source_divergence(read_table(spark, sf_dir, "documents", "text", "lang", "source"))
