@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.running import unit_random
 from shelfmark.llm.textbytes import small_batches, text_data, text_slices, word_hashes
+from shelfmark.session import materialize
 
 WORD_BITS = 18
 
@@ -88,22 +89,30 @@ def _half(text: str | Column) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(F.lit(43), text), F.lit(2)), F.lit(0)).cast("int")
 
 
-def fit_grades(rated: DataFrame, levels: int, sample_rows: int = 10_000) -> list[GradeModel]:
-    """Fit on ``text`` and ``grade`` (0 to ``levels`` - 1) of at most about ``sample_rows`` texts, drawn by hash.
+def fit_grades(documents: DataFrame, ratings: DataFrame, levels: int, sample_rows: int = 10_000,
+               sample_bytes: int = 64 << 20) -> list[GradeModel]:
+    """Fit on a sample of the rated texts, drawn by hash: about ``sample_rows`` texts or ``sample_bytes``, whichever is less.
 
+    ``documents`` has ``doc_id`` and ``text``, ``ratings`` has ``doc_id`` and ``grade`` (0 to ``levels`` - 1).
     Returns a model for each half of the texts, learnt from the other half.  Rows
     without text or grade are skipped, and copies of a text count once, with their
     most frequent grade.  Without any rated row all texts get the
     middle of the scale.
+
+    Texts meet their ratings as hashes; only the words of drawn texts leave their tasks.
     """
-    small_batches(rated.sparkSession)
-    rated = rated.select("text", F.col("grade").cast("int").alias("grade")).filter("text IS NOT NULL AND grade IS NOT NULL")
-    rated = rated.withColumn("order", unit_random(41, "text"))
-    share = sample_rows / max(1, rated.select("order").distinct().count())
-    sample = (rated.filter(F.col("order") < share)
-              .groupBy("order").agg(F.first("text").alias("text"), F.mode("grade", True).alias("grade"))
+    small_batches(documents.sparkSession)
+    texts = documents.select("doc_id", "text", unit_random(41, "text").alias("order")).filter("text IS NOT NULL")
+    rated = materialize(texts.select("doc_id", "order", F.octet_length("text").alias("n_bytes"))
+                        .join(ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).filter("grade IS NOT NULL"), "doc_id")
+                        .groupBy("order").agg(F.min("doc_id").alias("doc_id"), F.first("n_bytes").alias("n_bytes"), F.mode("grade", True).alias("grade")),
+                        "rated")
+    n_texts, n_bytes = rated.agg(F.count("*"), F.sum("n_bytes")).first()
+    share = min(sample_rows / max(1, n_texts), sample_bytes / max(1, n_bytes or 0))
+    drawn = rated.filter(F.col("order") < share).select("doc_id", "order", "grade")
+    sample = (texts.join(F.broadcast(drawn), ["doc_id", "order"])  # no more rows than are drawn
               .select("grade", "order", _half("text").alias("half"), _marks("text").alias("marks"))
-              .toPandas().sort_values(["order", "grade"]))
+              .dropDuplicates(["order"]).toPandas().sort_values("order"))
     models = []
     for half in (0, 1):
         rows = sample[sample["half"] != half]

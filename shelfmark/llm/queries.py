@@ -98,7 +98,7 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents", "doc_id", "text")
     rated = read_table(spark, sf_dir, "labels", "doc_id", "quality", "toxic").selectExpr(
         "doc_id", "CASE WHEN toxic = 1 THEN 0 ELSE quality + 1 END AS grade")
-    models = grades.fit_grades(documents.join(rated, "doc_id"), levels=3)
+    models = grades.fit_grades(documents, rated, levels=3)
     return (documents.select("doc_id", grades.grade_texts("text", models).alias("graded"))
             .select("doc_id", F.col("graded.expected").alias("expected_grade"), F.col("graded.above")[0].alias("p_not_toxic"),
                     F.col("graded.above")[1].alias("p_good")).withColumn("kept", F.col("p_good") >= 0.5))

@@ -157,7 +157,7 @@ def test_ordinal_grades_follow_their_words():
 
 
 def test_grades_of_odd_texts(spark):
-    models = grades.fit_grades(rows(spark, ["a"]).selectExpr("text", "CAST(NULL AS int) AS grade"), levels=3)
+    models = grades.fit_grades(rows(spark, ["a"]), spark.createDataFrame([(0, None), (7, 1)], "doc_id long, grade int"), levels=3)
     found = [r[0] for r in rows(spark, [None, "", "a b"]).select(grades.grade_texts("text", models)).collect()]
     assert all(r.expected == pytest.approx(1.0) and r.above[0] > r.above[1] for r in found)
 
@@ -223,7 +223,8 @@ def test_samples_count_copies_once(spark, monkeypatch):
     drawn = []
     monkeypatch.setattr(grades, "fit_ordinal", lambda marks, levels, n: drawn.append(len(marks)))
     texts = ["same text"] * 3000 + [f"text {k}" for k in range(50)]
-    grades.fit_grades(rows(spark, texts).selectExpr("text", "int(doc_id % 2) AS grade"), levels=2, sample_rows=100)
+    table = rows(spark, texts)
+    grades.fit_grades(table, table.selectExpr("doc_id", "int(doc_id % 2) AS grade"), levels=2, sample_rows=100)
     assert sum(drawn) == 51
     made = rows(spark, ["aei " * 9] * 3000 + sentences("aeiknt", 5, 1) + sentences("oumlsr", 20, 2), lang=["xx"] * 3005 + ["yy"] * 20)
     model = language.fit_languages(made, per_language=30)
