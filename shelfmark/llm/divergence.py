@@ -9,6 +9,7 @@ in blocks of terms that each hold a bounded table of terms by sources.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,52 +25,85 @@ from shelfmark.session import materialize, scratch_path
 NOT_LETTERS = np.ones(256, bool)
 NOT_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 
-FIRST_BYTES = 4
+FIRST_BYTES = 6
+MARK_BITS = 1 << 25
+BUCKET_BYTES = 4096
 SHARD_BYTES = 8 << 20
 BLOCK_CELLS = 1 << 21
 SCALE = 1_000_000_000
 
 
-def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a stretch of texts, of two kinds.
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs."""
+    values = np.sort(values)
+    begin = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:values.size])
+    return values[begin], np.diff(np.append(begin, values.size))
 
-    ``level`` 0: occurrences of each term in a source.  Level k: documents with each
-    prefix of ``FIRST_BYTES`` * 2 ** (k - 1) bytes; shorter ones are whole terms and have no
-    further level.
-    """
-    def rows(lang: str, level: int, source: pa.Array | None, terms: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        size = len(terms)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * size), pa.array(np.full(size, level, np.int32)), pa.nulls(size, pa.string()) if source is None else source,
-             terms, pa.array(counts.astype(np.int64))], ["lang", "level", "source", "term", "n"])
 
+def _terms_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """For each language of a stretch of texts: its rows, distinct terms, the number of each term met, and its row."""
     for batch in gathered(batches, "text", SHARD_BYTES):
         langs = batch.column("lang").dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             part = batch.filter(pc.equal(langs.indices, code))
             data, offsets = text_data(part.column("text"))
             terms, codes, begin, _ = placed_words(LOWER[data], offsets, NOT_LETTERS)
-            document = np.searchsorted(offsets, begin, "right") - 1
+            if codes.size:
+                yield lang, part, terms, codes.astype(np.int64), np.searchsorted(offsets, begin, "right") - 1
+
+
+def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with each prefix of ``FIRST_BYTES`` * 2 ** level bytes; shorter ones are whole terms and have no further level."""
+    for lang, _, terms, codes, document in _terms_by_language(batches):
+        pairs, _ = _distinct(document * len(terms) + codes)
+        document, codes, sizes = pairs // len(terms), pairs % len(terms), pc.binary_length(terms).to_numpy()
+        level, width = 0, FIRST_BYTES
+        while codes.size:
+            prefixes = pc.binary_slice(terms, 0, width).dictionary_encode()
+            order = len(prefixes.dictionary)
+            counts = np.bincount(_distinct(document * order + prefixes.indices.to_numpy()[codes])[0] % order, minlength=order)
+            found = int((counts > 0).sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, found), pa.repeat(pa.scalar(level, pa.int32()), found), prefixes.dictionary.filter(pa.array(counts > 0)),
+                 pa.array(counts[counts > 0].astype(np.int64))], ["lang", "level", "term", "n"])
+            longer = sizes[codes] >= width
+            document, codes, level, width = document[longer], codes[longer], level + 1, 2 * width
+
+
+def _mark(lang: Column, term: Column) -> Column:
+    """A place among ``MARK_BITS`` for each term of a language; :func:`_source_rows` computes the same."""
+    return F.crc32(F.concat(lang.cast("binary"), F.lit(b"\0"), term)) % MARK_BITS
+
+
+def _source_rows(marks: np.ndarray):
+    """Occurrences of each term in each source, without terms whose place is not marked."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, part, terms, codes, document in _terms_by_language(batches):
+            start = zlib.crc32(lang.encode() + b"\0")
+            places = np.fromiter((zlib.crc32(t, start) for t in terms.to_pylist()), np.int64, len(terms)) % MARK_BITS
+            marked = (marks[places // 8] >> (places % 8).astype(np.uint8) & 1).astype(bool)[codes]
             sources = part.column("source").dictionary_encode()
-            pairs, counts = np.unique(sources.indices.to_numpy()[document].astype(np.int64) * len(terms) + codes, return_counts=True)
-            yield rows(lang, 0, sources.dictionary.take(pa.array(pairs // max(1, len(terms)))), terms.take(pa.array(pairs % max(1, len(terms)))), counts)
-
-            pairs, sizes = np.unique(document.astype(np.int64) * len(terms) + codes), pc.binary_length(terms).to_numpy()
-            document, codes = pairs // max(1, len(terms)), pairs % max(1, len(terms))
-            level, width = 1, FIRST_BYTES
-            while codes.size:
-                prefixes = pc.binary_slice(terms, 0, width).dictionary_encode()
-                order = len(prefixes.dictionary)
-                found = np.unique(document * order + prefixes.indices.to_numpy()[codes]) % order
-                counts = np.bincount(found, minlength=order)
-                yield rows(lang, level, None, prefixes.dictionary.filter(pa.array(counts > 0)), counts[counts > 0])
-                longer = sizes[codes] >= width
-                document, codes, level, width = document[longer], codes[longer], level + 1, 2 * width
+            pairs, counts = _distinct(sources.indices.to_numpy()[document[marked]] * len(terms) + codes[marked])
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(pairs)), sources.dictionary.take(pa.array(pairs // len(terms))), terms.take(pa.array(pairs % len(terms))),
+                 pa.array(counts.astype(np.int64))], ["lang", "source", "term", "n"])
+
+    return run
+
+
+def _marked(terms: DataFrame) -> np.ndarray:
+    """One bit for each place that a term has; its size is fixed, and terms sharing a place only cost time."""
+    place = _mark(F.col("lang"), F.col("term")) + 1  # buckets and positions within them count from 1 and 0
+    found = terms.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros(MARK_BITS // 8, np.uint8)
+    for bucket, bits in found.collect():  # 1024 rows at most
+        marks[(bucket - 1) * BUCKET_BYTES:bucket * BUCKET_BYTES] = np.frombuffer(bits, np.uint8)
+    return marks
 
 
 def _frequent_terms(prefixes: DataFrame, least: int) -> DataFrame:
     """Terms of at least ``least`` documents of their language, by prefixes of doubling length."""
-    level, width, kept, open_ones = 1, FIRST_BYTES, [], None
+    level, width, kept, open_ones = 0, FIRST_BYTES, [], None
     while True:
         here = prefixes.filter(F.col("level") == level).select("lang", "term", "n")
         if open_ones is not None:
@@ -131,13 +165,12 @@ def source_divergence(documents: DataFrame, least_documents: int = 10, top_terms
     spark = documents.sparkSession
     small_batches(spark)
     documents = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    path = scratch_path(spark, "terms")
-    (documents.mapInArrow(_term_rows, "lang string, level int, source string, term binary, n long")
-     .write.partitionBy("level").parquet(path))
-    rows = spark.read.schema("lang string, source string, term binary, n long, level int").parquet(path)
-    terms = materialize(_frequent_terms(rows.filter("level > 0"), least_documents), "terms")
+    path = scratch_path(spark, "prefixes")
+    documents.select("lang", "text").mapInArrow(_prefix_rows, "lang string, level int, term binary, n long").write.partitionBy("level").parquet(path)
+    terms = materialize(_frequent_terms(spark.read.schema("lang string, term binary, n long, level int").parquet(path), least_documents), "terms")
 
-    counts = rows.filter("level = 0").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    counts = (documents.mapInArrow(_source_rows(_marked(terms)), "lang string, source string, term binary, n long")
+              .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
     counts = materialize(counts.join(terms, ["lang", "term"], "left_semi").withColumn("term", F.col("term").cast("string")), "counts")
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
     groups = materialize(
