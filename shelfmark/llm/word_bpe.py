@@ -27,7 +27,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from shelfmark.llm.textbytes import SPACE, coded_words, small_batches, text_slices
 
-KNOWN_WORDS = 100_000
+BATCH_BYTES = 1 << 22
+KNOWN_WORDS = 400_000
 SHORT = 40
 
 
@@ -221,7 +222,7 @@ def with_token_ids(documents: DataFrame, model_path: str) -> DataFrame:
     Adds ``token_ids`` (as the tokenizers library gives them without begin and end
     marks; none for null and empty texts), ``n_tokens`` and ``decoded``.  Columns of
     these names are replaced; repeated rows stay.  Texts are handled whole, about
-    1 MB at a time, and a longer one by itself.
+    4 MB at a time, and a longer one by itself.
     """
     small_batches(documents.sparkSession)
     rules = _rules(model_path)
@@ -232,7 +233,7 @@ def with_token_ids(documents: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(rules)
         for whole in batches:
-            for batch in text_slices(whole, "text"):
+            for batch in text_slices(whole, "text", BATCH_BYTES):
                 ids = codec.encode(batch.column("text"))
                 yield pa.RecordBatch.from_arrays([*batch.columns, ids, pc.cast(pc.list_value_length(ids), pa.int64()), codec.decode(ids)],
                                                  [*batch.schema.names, *added])
