@@ -28,7 +28,7 @@ NOT_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *ra
 FIRST_BYTES = 6
 MARK_BITS = 1 << 25
 BUCKET_BYTES = 4096
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 12 << 20
 BLOCK_CELLS = 1 << 21
 SCALE = 1_000_000_000
 
