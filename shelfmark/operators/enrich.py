@@ -31,7 +31,12 @@ def pending(register: DataFrame, lines: DataFrame) -> DataFrame:
 
     A null accession number is always pending; repeated numbers give one row each.
     """
-    return register.join(attempted_ids(lines), F.col("acc_no") == F.col("_attempted"), "left_anti")
+    return not_attempted(register, attempted_ids(lines))
+
+
+def not_attempted(register: DataFrame, attempted: DataFrame) -> DataFrame:
+    """Register rows whose accession number is not among those of :func:`attempted_ids`."""
+    return register.join(attempted, F.col("acc_no") == F.col("_attempted"), "left_anti")
 
 
 def budget(rows: DataFrame, n: int, order: str = "seq") -> DataFrame:
@@ -100,7 +105,12 @@ def enrich(register: DataFrame, lines: DataFrame, volumes: DataFrame, limit: int
     blank-title filter.  One row per remaining row, repeated accession numbers
     included, with the chosen volume's 12 payload fields and ``found``.
     """
-    work = titled(budget(pending(register, lines), limit))
+    return enrich_rows(budget(pending(register, lines), limit), volumes)
+
+
+def enrich_rows(rows: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The enrichment results of all given register rows with a title."""
+    work = titled(rows)
     picked = match_volumes(work, volumes)
     payload = volumes.select(*PAYLOAD_COLUMNS)
     out = (work.select("seq", "acc_no", "clean_title", "clean_author")

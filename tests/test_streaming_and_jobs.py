@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.operators import enrich as en
@@ -78,21 +79,30 @@ def test_batch_metadata_takes_the_newest_row_of_the_batch_keys(spark):
     assert {tuple(r) for r in batch_metadata(meta, records).collect()} == {("1", "a"), ("2", "new")}
 
 
-def test_ingest_stream_adds_the_books_of_a_full_build(spark):
-    root = scratch()
-    tables = data_root("sf0.01")
+@pytest.mark.parametrize("seeded", ["none", "half"])
+def test_ingest_stream_adds_the_books_of_a_full_build(spark, seeded):
+    """Accession numbers come again in later batches, with other titles or other call numbers, made up for the test."""
+    tables, root = data_root("sf0.001"), copy_warehouse(spark, data_root("sf0.001"), ["lookup_lines", "provider_volumes", "catalog_books"])
     register = read_table(spark, tables, "accession_register")
-    seed_state(spark, read_table(spark, tables, "lookup_lines"), register, read_table(spark, tables, "catalog_books"),
-               f"{root}/lines", f"{root}/keys", f"{root}/books", f"{root}/meta")
-    top = register.agg(F.max("seq")).first()[0] + 1
-    land(register, f"{root}/landing", [(0, top // 2), (top // 2, top)])
+    n = register.agg(F.max("seq")).first()[0] + 1
+    volumes = read_table(spark, tables, "provider_volumes").filter("language = 'en'").select("title", F.array_join("authors", " ").alias("author"))
+    titles = [tuple(r) for r in volumes.filter("title <> ''").distinct().orderBy("title", "author").limit(40).collect()]
+    new = [(n + k, f"new{k % 25}", *titles[k], f"ed {k}", None, f"no {k}") for k in range(40)]
+    old = [(n + 40 + k, r.acc_no, None, None, "late", "late", None) for k, r in enumerate(register.orderBy("seq").collect()) if k % 3 == 0]
+    more = spark.createDataFrame(new + old, "seq long, acc_no string, title string, author string, edition_volume string, publisher_info string, book_no string")
+    register.unionByName(more, allowMissingColumns=True).write.parquet(table_path(root, "accession_register"))
+    register = read_table(spark, root, "accession_register")
+    half = register.filter(F.col("seq") < n // 2) if seeded == "half" else None
+    state = f"{root}/state"
+    seed_state(spark, read_table(spark, root, "lookup_lines"), read_table(spark, root, "catalog_books"), state, half)
+    cuts = [0, n + 30, 10 * n] if half else [0, n + 10, n + 30, 10 * n]
+    land(register, f"{root}/landing", list(zip(cuts, cuts[1:])))
     stream = spark.readStream.schema(register.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
-    start_ingest_stream(stream, f"{root}/meta", read_table(spark, tables, "provider_volumes"),
-                        f"{root}/lines", f"{root}/keys", f"{root}/books", f"{root}/ckpt").awaitTermination()
-    got = added_books(spark, f"{root}/books")
-    want = jobs.build_catalog(spark, tables)
+    start_ingest_stream(stream, read_table(spark, root, "provider_volumes"), state).awaitTermination()
+    got, want = added_books(spark, state), jobs.build_catalog(spark, root)
     assert as_set(got, drop=("id", "seq")) == as_set(want, drop=("id", "seq"))
     assert got.select("id").distinct().count() == got.count()
+    assert spark.read.parquet(f"{state}/changes").count() > 0 and want.filter("publisher_info = 'late'").count() > 0
 
 
 def copy_warehouse(spark, tables, names):
