@@ -93,6 +93,21 @@ def match_volumes(queries: DataFrame, volumes: DataFrame, language: str = "en")
     return rows.join(single.union(several), ["_qt", "_qa"], "left").select("seq", "google_id")
 
 
+def better_matches(lines: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Recorded lookups whose volume lacks a word of the title or author asked for, where another volume has them all.
+
+    One row per such line: seq, original_id, google_id (recorded) and better_id.
+    """
+    records = valid_records(lines).filter("payload IS NOT NULL").select(
+        "seq", "original_id", F.col("payload.google_id").alias("google_id"),
+        F.col("original_title").alias("clean_title"), F.col("original_author").alias("clean_author"),
+        word_tokens(F.col("payload.title")).alias("_vt"), word_tokens(F.array_join(F.col("payload.authors"), " ")).alias("_va"))
+    unfit = records.filter((F.size(F.array_except(word_tokens("clean_title"), "_vt")) > 0)
+                           | (F.size(F.array_except(word_tokens("clean_author"), "_va")) > 0))
+    picked = match_volumes(unfit, volumes).withColumnRenamed("google_id", "better_id").filter("better_id IS NOT NULL")
+    return (unfit.select("seq", "original_id", "google_id").join(picked, "seq").filter("NOT google_id <=> better_id"))
+
+
 def _words(title: str, author: str):
     """Title and author words in one list, told apart by their first letter."""
     return F.concat(F.transform(title, lambda w: F.concat(F.lit("t"), w)), F.transform(author, lambda w: F.concat(F.lit("a"), w)))

@@ -109,13 +109,18 @@ def look_up(requests: DataFrame, connect: Callable[[], Client], journal: str, at
 
 def enrich_by_client(register: DataFrame, lines: DataFrame, connect: Callable[[], Client], journal: str, limit: int = 0,
                      **calls) -> DataFrame:
-    """Look up pending register rows through a client, as :func:`shelfmark.operators.enrich.enrich` does in a snapshot.
+    """Look up pending register rows through a client, as :func:`shelfmark.operators.enrich.enrich` does in a snapshot."""
+    return ask_for_rows(budget(pending(register, lines), limit), connect, journal, **calls)
 
-    Has one row for each titled pending row within the budget, with the ``outcome`` of its request ('ok',
+
+def ask_for_rows(rows: DataFrame, connect: Callable[[], Client], journal: str, **calls) -> DataFrame:
+    """Ask for every register row with a title; rows with equal requests share the answer.
+
+    Returns the cleaned title and author, the ``outcome`` of the request ('ok',
     'failed', 'rate_limited'), the number of ``calls`` it took, ``found`` and the payload of the volume.
     ``calls`` takes the further arguments of :func:`look_up`.
     """
-    work = titled(budget(pending(register, lines), limit)).select(
+    work = titled(rows).select(
         "seq", F.col("acc_no").alias("original_id"), F.col("clean_title").alias("original_title"),
         F.col("clean_author").alias("original_author"), lookup_request("clean_title", "clean_author").alias("request"))
     answers = resolve_requests(look_up(work, connect, journal, **calls))

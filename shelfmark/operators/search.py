@@ -10,6 +10,7 @@ from shelfmark.functions.display import (
     PLACEHOLDER_THUMBNAIL, escape_html, primary_category, snippet, with_default,
 )
 from shelfmark.functions.text import fold_ascii, like_contains
+from shelfmark.operators.keyword_index import GRAM, KeywordIndex, candidate_books, grams
 from shelfmark.operators.vectors import nearest_vectors
 
 PAGE_SIZE = 15
@@ -113,13 +114,20 @@ def details(books: DataFrame) -> DataFrame:
     )
 
 
-def keyword_matches(books: DataFrame, q: str, min_length: int = 3) -> DataFrame:
-    """Books whose title or authors contain ``q`` (LIKE rules), or whose ISBN-13 is ``q``."""
+def keyword_matches(books: DataFrame, q: str, min_length: int = 3, index: KeywordIndex | None = None) -> DataFrame:
+    """Books whose title or authors contain ``q`` (LIKE rules), or whose ISBN-13 is ``q``.
+
+    With a stored ``index`` of the same books, only those that hold the rarest gram of ``q`` are tested.
+    """
     if q is None or len(q) < min_length:
         raise ValueError(f"search text must have at least {min_length} characters")
     lit = F.lit(q)
-    return books.filter(like_contains("title", lit) | like_contains("authors", lit)
-                        | (F.col("isbn_13") == lit))
+    by_text = like_contains("title", lit) | like_contains("authors", lit)
+    held = candidate_books(index, q) if index else None
+    if held is None:
+        return books.filter(by_text | (F.col("isbn_13") == lit))
+    by_isbn = books.filter(F.col("isbn_13") == lit)
+    return books.join(held, "id", "left_semi").filter(by_text & ~F.col("isbn_13").eqNullSafe(lit)).select(books.columns).unionByName(by_isbn)
 
 
 def page_by_id(rows: DataFrame, skip: int, limit: int) -> DataFrame:
@@ -165,16 +173,8 @@ def orphans(vectors: DataFrame, books: DataFrame) -> DataFrame:
                       F.when(F.col("_id").isNotNull(), "numeric_id").otherwise("no_book").alias("reason"))
 
 
-def _grams(text, g: int):
-    """Distinct substrings of length ``g`` of a string column ([] when shorter)."""
-    n = F.char_length(text)
-    seq = F.sequence(F.lit(1), n - F.lit(g - 1))
-    return F.when(n >= g, F.array_distinct(F.transform(seq, lambda i: F.substring(text, i, g)))) \
-        .otherwise(F.array().cast("array<string>"))
-
-
 def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int = 3,
-                          query_col: str = "q") -> DataFrame:
+                          query_col: str = "q", index: KeywordIndex | None = None) -> DataFrame:
     """(q, id) for every distinct query text and every book it finds.
 
     Same rules as ``keyword_matches``.  A LIKE '%q%' match contains each literal
@@ -183,6 +183,9 @@ def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int
     the longest literal run when that is shorter.  Candidates are then checked
     with the exact LIKE.  Queries made of wildcards only match on text length
     and join on the number of '_' they hold.  ISBN-13 equality is an equi-join.
+
+    A stored ``index`` of the same books saves cutting them into grams; only
+    searches without any three literal characters in a row then read their texts.
     """
     qs = (queries.select(F.col(query_col).alias("q"))
           .filter(F.char_length("q") >= min_length).distinct())
@@ -195,12 +198,15 @@ def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int
     for g in (1, 2, 3):
         q_g = qs.filter(F.col("_g") == g).select(
             "q", F.explode(F.array_distinct(F.flatten(F.transform(
-                F.filter("_segs", lambda s: F.char_length(s) >= g), lambda s: _grams(s, g))))).alias("gram"))
-        posting = book_text.select(
-            "id", F.explode(F.array_union(F.coalesce(_grams(F.col("_t"), g), F.array().cast("array<string>")),
-                                          F.coalesce(_grams(F.col("_a"), g), F.array().cast("array<string>"))))
-            .alias("gram")).join(q_g.select("gram").distinct(), "gram", "left_semi")
-        freq = posting.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
+                F.filter("_segs", lambda s: F.char_length(s) >= g), lambda s: grams(s, g))))).alias("gram"))
+        wanted = q_g.select("gram").distinct()
+        if g == GRAM and index:
+            posting = index.postings.select("id", "gram")
+            freq = index.counts.join(wanted, "gram", "left_semi").groupBy("gram").agg(F.sum("n").alias("_df"))
+        else:
+            posting = (book_text.select("id", F.explode(F.array_union(grams(F.col("_t"), g), grams(F.col("_a"), g))).alias("gram"))
+                       .join(wanted, "gram", "left_semi"))
+            freq = posting.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
         rarest = (q_g.join(freq, "gram", "left")
                   .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), "gram")).alias("gram")))
         found.append(rarest.join(posting, "gram").select("q", "id"))
@@ -224,16 +230,18 @@ def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int
     return checked.unionByName(by_isbn).distinct()
 
 
-def unmet_searches(log: DataFrame, books: DataFrame, register: DataFrame, min_length: int = 3) -> DataFrame:
+def unmet_searches(log: DataFrame, books: DataFrame, register: DataFrame, min_length: int = 3,
+                   index: KeywordIndex | None = None) -> DataFrame:
     """Logged searches that find no book, with their demand and whether the register holds a fitting one.
 
     Searches that differ only in the case of A-Z are one.  A search is met when
-    it finds a book by keyword or equals an ISBN-13 or ISBN-10.
+    it finds a book by keyword or equals an ISBN-13 or ISBN-10.  ``index`` is a stored
+    index of ``books``.
     """
     asked = (log.filter(F.char_length("q") >= min_length).groupBy(fold_ascii("q").alias("q"))
              .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("user_id").alias("users"), F.max("ts").alias("last_ts")))
     isbns = books.select(F.explode(F.array(fold_ascii("isbn_13"), fold_ascii("isbn_10"))).alias("q"))
-    unmet = (asked.join(keyword_matches_batch(asked, books, min_length), "q", "left_anti")
+    unmet = (asked.join(keyword_matches_batch(asked, books, min_length, index=index), "q", "left_anti")
              .join(isbns.filter(F.col("q").isNotNull()), "q", "left_anti"))
     shelf = register.select(F.col("seq").alias("id"), "title", F.col("author").alias("authors"),
                             F.lit(None).cast("string").alias("isbn_13"))

@@ -199,8 +199,8 @@ def normalize_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_extras(spark: SparkSession, root: str, synced_at: dt.datetime | None = None) -> DataFrame:
-    """Opt-in extras on each matched record: provider rating and a last-synced time."""
-    synced_at = synced_at or dt.datetime(2026, 1, 1)
+    """Opt-in extras on each matched record: provider rating and a last-synced time, in UTC (default: now)."""
+    synced_at = synced_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return tr.matched_records(_lines(spark, root)).select(
         "seq", F.col("payload")["average_rating"].alias("average_rating"),
         F.lit(synced_at.isoformat(" ")).cast("timestamp_ntz").alias("last_synced"))
@@ -228,3 +228,15 @@ def book_copies(spark: SparkSession, root: str) -> DataFrame:
     return cat.book_copies(read_table(spark, root, "catalog_books", "id", "isbn_13", "google_id"),
                            read_table(spark, root, "lookup_lines", "seq", "line"),
                            read_table(spark, root, "accession_register"))
+
+
+def register_status(spark: SparkSession, root: str) -> DataFrame:
+    """For every register row, whether the catalogue has its book or where it stopped on the way."""
+    return cat.register_status(_register(spark, root, "seq", "acc_no", "title"), _lines(spark, root),
+                               read_table(spark, root, "catalog_books", "id", "isbn_13", "google_id"))
+
+
+def correct_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Opt-in: books whose register metadata changed since they were loaded, with the right values."""
+    return cat.metadata_corrections(read_table(spark, root, "catalog_books"), _lines(spark, root),
+                                    read_table(spark, root, "accession_register"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import feeds as fd
+from shelfmark.operators import rejects
 from shelfmark.sources.bibtex import bibtex_entries as split_bibtex
 from shelfmark.tables import read_table
 
@@ -70,3 +71,8 @@ def sync_register(spark: SparkSession, root: str, shelf: str | None = None) -> D
 def register_union(spark: SparkSession, root: str) -> DataFrame:
     """The grown register: existing rows followed by the synced arrivals."""
     return fd.register_union(_register(spark, root), sync_register(spark, root))
+
+
+def rejected_input(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the catalogue's jobs cannot read: lookup lines, downloads and export entries, each with its reason."""
+    return rejects.rejected_items(read_table(spark, root, "lookup_lines", "seq", "line"), _exports(spark, root))

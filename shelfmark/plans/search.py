@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions import display
 from shelfmark.functions.books import document_id as document_id_expr, document_text as document_text_expr
 from shelfmark.operators import search as srch
+from shelfmark.operators.keyword_index import KeywordIndex, create_index, open_index
 from shelfmark.operators.vectors import nearest_vectors
+from shelfmark.session import scratch_path
 from shelfmark.tables import read_table
 
 
@@ -97,10 +99,22 @@ def primary_category(spark: SparkSession, root: str) -> DataFrame:
         "id", display.primary_category("categories").alias("category"))
 
 
-def keyword_search(spark: SparkSession, root: str, q: str = "Introduction", min_length: int = 3) -> DataFrame:
+def build_keyword_index(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
+    """Index the catalogue's titles and authors for keyword searches; stored at ``index_path``, a new folder."""
+    path = index_path or scratch_path(spark, "keyword-index")
+    create_index(_books(spark, root, "id", "title", "authors"), path)
+    return open_index(spark, path).postings
+
+
+def _index(spark: SparkSession, index_path: str | None) -> KeywordIndex | None:
+    return open_index(spark, index_path) if index_path else None
+
+
+def keyword_search(spark: SparkSession, root: str, q: str = "Introduction", min_length: int = 3,
+                   index_path: str | None = None) -> DataFrame:
     """Books whose title or authors contain ``q``, or whose ISBN-13 equals it."""
     books = _books(spark, root, "id", "title", "authors", "isbn_13")
-    return srch.keyword_matches(books, q, min_length)
+    return srch.keyword_matches(books, q, min_length, _index(spark, index_path))
 
 
 def keyword_result_page(spark: SparkSession, root: str, q: str = "Introduction", page: int = 1,
@@ -115,17 +129,19 @@ def keyword_result_page(spark: SparkSession, root: str, q: str = "Introduction",
                         "description_html", "category_html", "thumbnail")
 
 
-def keyword_search_batch(spark: SparkSession, root: str, min_length: int = 3) -> DataFrame:
+def keyword_search_batch(spark: SparkSession, root: str, min_length: int = 3, index_path: str | None = None) -> DataFrame:
     """Every distinct logged keyword search answered against the catalogue."""
     log = read_table(spark, root, "search_log", "q")
-    return srch.keyword_matches_batch(log, _books(spark, root, "id", "title", "authors", "isbn_13"), min_length)
+    return srch.keyword_matches_batch(log, _books(spark, root, "id", "title", "authors", "isbn_13"), min_length,
+                                      index=_index(spark, index_path))
 
 
-def unmet_searches(spark: SparkSession, root: str, min_length: int = 3) -> DataFrame:
+def unmet_searches(spark: SparkSession, root: str, min_length: int = 3, index_path: str | None = None) -> DataFrame:
     """Logged searches the catalogue cannot answer, how often they came, and whether the library owns a fitting book."""
     return srch.unmet_searches(read_table(spark, root, "search_log", "q", "user_id", "ts"),
                                _books(spark, root, "id", "title", "authors", "isbn_13", "isbn_10"),
-                               read_table(spark, root, "accession_register", "seq", "title", "author"), min_length)
+                               read_table(spark, root, "accession_register", "seq", "title", "author"), min_length,
+                               _index(spark, index_path))
 
 
 def isbn_lookup(spark: SparkSession, root: str, isbn: str = "9780001149236") -> DataFrame:

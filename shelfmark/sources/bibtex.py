@@ -120,12 +120,23 @@ def split_entries(exports: DataFrame, content_col: str = "content") -> DataFrame
             .withColumn("entry_pos", (F.col("_pos") + 1).cast("int")).drop("_pos"))
 
 
-def bibtex_entries(exports: DataFrame) -> DataFrame:
-    """seq, entry_pos, bib_id, fields and is_valid of every entry of every export."""
+def _parsed_entries(exports: DataFrame) -> DataFrame:
     entries = split_entries(exports.select("seq", "content"))
     bib_id = strip_whitespace(F.regexp_extract(F.col("entry"), "^[^{]*\\{([^,]*)", 1))
     with_key = entries.withColumn("bib_id", F.when(F.col("entry").contains("{"), bib_id).otherwise(F.lit("")))
-    parsed = with_key.withColumn("_f", entry_fields(F.col("entry"), F.col("bib_id")))
+    return with_key.withColumn("_f", entry_fields(F.col("entry"), F.col("bib_id")))
+
+
+def rejected_entries(exports: DataFrame) -> DataFrame:
+    """Entries that cannot be read: seq, entry_pos, entry text and reason ('unbalanced' braces or 'no_key')."""
+    balanced = entry_fields(F.col("entry"), F.lit("any key"))["valid"]
+    return _parsed_entries(exports).filter(~F.col("_f")["valid"]).select(
+        "seq", "entry_pos", "entry", F.when(balanced, "no_key").otherwise("unbalanced").alias("reason"))
+
+
+def bibtex_entries(exports: DataFrame) -> DataFrame:
+    """seq, entry_pos, bib_id, fields and is_valid of every entry of every export."""
+    parsed = _parsed_entries(exports)
     return parsed.select(
         "seq", "entry_pos", "bib_id",
         F.when(F.col("_f")["valid"], F.map_from_arrays(F.col("_f")["names"], F.col("_f")["values"])).alias("fields"),

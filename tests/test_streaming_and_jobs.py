@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import enrich as en
 from shelfmark.operators import feeds as fd
 from shelfmark.operators import history as hist
-from shelfmark.plans import jobs
+from shelfmark.plans import feeds, jobs
 from shelfmark.streaming import write_batch
 from shelfmark.streaming.feeds import start_feed_stream, synced_rows
 from shelfmark.streaming.history import current_histories, start_history_stream
@@ -130,6 +130,34 @@ def test_build_catalog_job_writes_and_a_rerun_adds_nothing(spark):
     assert second.counts["added"] == 0
 
 
+def test_a_stopped_build_goes_on_after_its_last_stage(spark, monkeypatch):
+    tables = data_root("sf0.001")
+    warehouse = copy_warehouse(spark, tables, ["accession_register", "lookup_lines", "provider_volumes", "catalog_books"])
+    wanted = jobs.build_catalog(spark, tables).count()
+    runs = []
+
+    def noted(stage, work, fails):
+        def run(job):
+            runs.append(stage)
+            if fails and runs.count(stage) == 1:
+                raise RuntimeError("stopped")
+            return work(job)
+        return run
+
+    monkeypatch.setattr(jobs, "STAGES", {s: noted(s, work, s == "deduplicate") for s, work in jobs.STAGES.items()})
+    with pytest.raises(RuntimeError):
+        jobs.run_build_catalog(spark, warehouse)
+    report = jobs.run_build_catalog(spark, warehouse)
+    assert runs == ["look_up", "transform", "deduplicate", "deduplicate", "load"]
+    counts = report.counts
+    assert counts["added"] == wanted and counts["pending"] >= counts["looked_up"] >= counts["found"] > 0
+    assert counts["skipped"] == counts["deduplicated"] - wanted
+    assert jobs.run_stage(spark, warehouse, "load").counts["added"] == 0
+    rejected = spark.read.parquet(f"{warehouse}/rejected_input")
+    want = feeds.rejected_input(spark, tables).filter("source = 'line'")
+    assert as_set(rejected) == as_set(want) and want.count() > 0
+
+
 def test_sync_job_appends_the_delta(spark):
     tables = data_root("sf0.01")
     warehouse = copy_warehouse(spark, tables, ["shelf_pages", "bib_exports", "accession_register", "lookup_lines",
