@@ -1,6 +1,6 @@
 """How far the sources of a language differ in their words.
 
-Frequent terms are found by refining prefixes: term prefixes of a few bytes are
+Frequent terms are found by refining prefixes: term prefixes of a dozen bytes are
 counted first, by the documents they occur in, and only prefixes of enough documents
 are extended to twice their length, until whole terms remain.  Long rare strings are
 so given up after their first bytes.  Sources are then compared over the kept terms,
@@ -25,7 +25,7 @@ from shelfmark.session import materialize, scratch_path
 NOT_LETTERS = np.ones(256, bool)
 NOT_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 
-FIRST_BYTES = 6
+FIRST_BYTES = 12  # most words end before; only longer strings need a further level
 MARK_BITS = 1 << 25
 BUCKET_BYTES = 4096
 SHARD_BYTES = 12 << 20
