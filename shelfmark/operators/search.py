@@ -12,6 +12,7 @@ from shelfmark.functions.display import (
 from shelfmark.functions.text import fold_ascii, like_contains
 from shelfmark.operators.keyword_index import GRAM, KeywordIndex, candidate_books, grams
 from shelfmark.operators.vectors import nearest_vectors
+from shelfmark.session import materialize
 
 PAGE_SIZE = 15
 
@@ -230,6 +231,29 @@ def keyword_matches_batch(queries: DataFrame, books: DataFrame, min_length: int
     return checked.unionByName(by_isbn).distinct()
 
 
+def logged_searches(log: DataFrame, *by: str, min_length: int = 3) -> DataFrame:
+    """Logged searches by ``q`` with A-Z as a-z (and by further columns): their number and the time of the latest."""
+    return (log.filter(F.char_length("q") >= min_length).groupBy(fold_ascii("q").alias("q"), *by)
+            .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("user_id").alias("users"), F.max("ts").alias("last_ts")))
+
+
+def _isbns(books: DataFrame) -> DataFrame:
+    isbns = books.select("id", F.explode(F.array(fold_ascii("isbn_13"), fold_ascii("isbn_10"))).alias("q"))
+    return isbns.filter(F.col("q").isNotNull())
+
+
+def answers(asked: DataFrame, books: DataFrame, min_length: int = 3, index: KeywordIndex | None = None) -> DataFrame:
+    """(q, id) for every search of ``asked``, lower-cased in A-Z, and every book it finds by keyword, ISBN-13 or ISBN-10."""
+    by_isbn = asked.select("q").join(_isbns(books), "q").select("q", "id")
+    return keyword_matches_batch(asked, books, min_length, index=index).unionByName(by_isbn).distinct()
+
+
+def unanswered(asked: DataFrame, books: DataFrame, min_length: int = 3, index: KeywordIndex | None = None) -> DataFrame:
+    """Searches of ``asked``, lower-cased in A-Z, that find no book by keyword, ISBN-13 or ISBN-10."""
+    return (asked.join(keyword_matches_batch(asked, books, min_length, index=index), "q", "left_anti")
+            .join(_isbns(books), "q", "left_anti"))
+
+
 def unmet_searches(log: DataFrame, books: DataFrame, register: DataFrame, min_length: int = 3,
                    index: KeywordIndex | None = None) -> DataFrame:
     """Logged searches that find no book, with their demand and whether the register holds a fitting one.
@@ -238,12 +262,38 @@ def unmet_searches(log: DataFrame, books: DataFrame, register: DataFrame, min_le
     it finds a book by keyword or equals an ISBN-13 or ISBN-10.  ``index`` is a stored
     index of ``books``.
     """
-    asked = (log.filter(F.char_length("q") >= min_length).groupBy(fold_ascii("q").alias("q"))
-             .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("user_id").alias("users"), F.max("ts").alias("last_ts")))
-    isbns = books.select(F.explode(F.array(fold_ascii("isbn_13"), fold_ascii("isbn_10"))).alias("q"))
-    unmet = (asked.join(keyword_matches_batch(asked, books, min_length, index=index), "q", "left_anti")
-             .join(isbns.filter(F.col("q").isNotNull()), "q", "left_anti"))
+    unmet = unanswered(logged_searches(log, min_length=min_length), books, min_length, index)
     shelf = register.select(F.col("seq").alias("id"), "title", F.col("author").alias("authors"),
                             F.lit(None).cast("string").alias("isbn_13"))
     owned = keyword_matches_batch(unmet, shelf, min_length).select("q").distinct().withColumn("owned", F.lit(True))
     return unmet.join(owned, "q", "left").withColumn("owned", F.coalesce("owned", F.lit(False)))
+
+
+def arrival_alerts(log: DataFrame, books: DataFrame, arrivals: DataFrame, min_length: int = 3,
+                   index: KeywordIndex | None = None) -> DataFrame:
+    """Users and the newly loaded books that answer searches of theirs which no book of ``books`` answers.
+
+    One row for each user and book: ``qs``, those searches with A-Z as a-z, and when the user last made one.
+    ``index`` is a stored index of ``books``.
+    """
+    own = logged_searches(log, "user_id", min_length=min_length).select("q", "user_id", "last_ts")
+    unmet = materialize(unanswered(own.select("q").distinct(), books, min_length, index), "unmet")
+    return (answers(unmet, arrivals, min_length).join(own, "q").groupBy("user_id", "id")
+            .agg(F.sort_array(F.collect_set("q")).alias("qs"), F.max("last_ts").alias("last_ts")))
+
+
+def book_demand(log: DataFrame, books: DataFrame, copies: DataFrame, min_length: int = 3,
+                index: KeywordIndex | None = None) -> DataFrame:
+    """How many logged searches find each book, its share of them, and the library's copies.
+
+    A search that finds n books gives each 1/n, so all shares add up to the searches that find any.
+    ``copies`` has the number of copies of each book, ``index`` is a stored index of ``books``.
+    """
+    asked = materialize(logged_searches(log, min_length=min_length).select("q", "searches"), "searches")
+    found = materialize(answers(asked, books, min_length, index), "answers")
+    shares = asked.join(found.groupBy("q").agg(F.count(F.lit(1)).alias("n")), "q").select(
+        "q", "searches", (F.col("searches") / F.col("n")).alias("share"))
+    wanted = found.join(shares, "q").groupBy("id").agg(F.sum("searches").alias("searches"), F.sum("share").alias("demand"))
+    return (books.select("id").join(wanted, "id", "left").join(copies.select("id", "copies"), "id", "left")
+            .select("id", F.coalesce("searches", F.lit(0)).cast("bigint").alias("searches"),
+                    F.coalesce("demand", F.lit(0.0)).alias("demand"), F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies")))

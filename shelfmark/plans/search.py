@@ -10,7 +10,8 @@ from shelfmark.functions.books import document_id as document_id_expr, document_
 from shelfmark.operators import search as srch
 from shelfmark.operators.keyword_index import KeywordIndex, create_index, open_index
 from shelfmark.operators.vectors import nearest_vectors
-from shelfmark.session import scratch_path
+from shelfmark.plans import catalog, jobs
+from shelfmark.session import materialize, scratch_path
 from shelfmark.tables import read_table
 
 
@@ -144,6 +145,21 @@ def unmet_searches(spark: SparkSession, root: str, min_length: int = 3, index_pa
                                _index(spark, index_path))
 
 
+def arrival_alerts(spark: SparkSession, root: str, min_length: int = 3, index_path: str | None = None) -> DataFrame:
+    """Which users to tell of the books that the next catalogue run adds, because they searched for them in vain."""
+    arrivals = jobs.build_catalog(spark, root).select("id", "title", "authors", "isbn_13", "isbn_10")
+    return srch.arrival_alerts(read_table(spark, root, "search_log", "q", "user_id", "ts"),
+                               _books(spark, root, "id", "title", "authors", "isbn_13", "isbn_10"),
+                               materialize(arrivals, "arrivals"), min_length, _index(spark, index_path))
+
+
+def book_demand(spark: SparkSession, root: str, min_length: int = 3, index_path: str | None = None) -> DataFrame:
+    """How much users search for every catalogue book, beside the copies the library holds."""
+    return srch.book_demand(read_table(spark, root, "search_log", "q", "user_id", "ts"),
+                            _books(spark, root, "id", "title", "authors", "isbn_13", "isbn_10"),
+                            catalog.book_copies(spark, root), min_length, _index(spark, index_path))
+
+
 def isbn_lookup(spark: SparkSession, root: str, isbn: str = "9780001149236") -> DataFrame:
     """The catalogue book whose ISBN-13 or ISBN-10 equals ``isbn`` (lowest id)."""
     books = _books(spark, root, "id", "title", "authors", "isbn_13", "isbn_10", "google_id")
