@@ -1,11 +1,14 @@
 """Mix sources to target weights by Pareto order sampling.
 
 A source whose target is 1.4 times its size gives every document one certain
-copy; the remaining 0.4 is the chance of another.  Documents are ranked by random
-odds over inclusion odds (Rosen, "On sampling with probability proportional to
-size"), and the first ones are taken until their words fill the target.  Documents of
-one source have equal chances, which makes this a random order: every word of a source
-is then as likely to be taken, while chances by size would favour long documents.
+copy; the remaining 0.4 comes from a sample.  Documents are ranked by random odds over
+inclusion odds (Rosen, "On sampling with probability proportional to size"), and the
+first ones are taken until their words fill the target.
+
+Inclusion odds follow a document's size against its source's mean, from half to twice
+those of an average one, so that a source that is cut down loses its stubs first.  A
+factor common to all odds of a source would not change the order; the place where the
+target is full sets it.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from shelfmark.llm.running import total_before, unit_random, with_group
 from shelfmark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+LEAST_ODDS, MOST_ODDS = 0.5, 2.0
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -27,10 +31,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     Sources in code-point order, null last, weigh ``weights`` in turn and split
     ``share`` times all words.  No source gives more than ``most`` times its own;
     what is above is shared again by weight.  Returns ``source``, ``stratum``,
-    ``source_size`` and ``target``.
+    ``source_size``, ``mean_size`` and ``target``.
     """
     listed = Window.orderBy(F.col("source").asc_nulls_last())
-    sources = (sizes.groupBy("source", "stratum").agg(F.sum("size").alias("source_size"))
+    sources = (sizes.groupBy("source", "stratum").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
                .withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
                                                   (F.row_number().over(listed) - 1) % len(weights) + 1))
                .withColumn("most", F.col("source_size") * float(most)))
@@ -45,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     common = F.first(F.when(F.col("open"), F.col("level")), ignorenulls=True).over(
         filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return levels.withColumn("common", common).select(
-        "source", "stratum", "source_size",
+        "source", "stratum", "source_size", "mean_size",
         F.when(F.col("open"), F.col("common") * F.col("weight")).otherwise(F.col("most")).alias("target"))
 
 
@@ -67,11 +71,11 @@ def mixture(documents: DataFrame, weights: Sequence[float], share: float = 1.0,
         source_targets(sizes, weights, share, most)
         .withColumn("expected", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
         .withColumn("certain", F.floor("expected"))
-        .withColumn("chance", F.col("expected") - F.col("certain"))
         .withColumn("rest", F.col("target") - F.col("certain") * F.col("source_size")).drop("source"), "targets")
-    odds = F.col("random") / (1 - F.col("random")) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = (with_group(sizes.drop("source"), targets, "stratum")
-              .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(F.col("random"))))
+    odds = F.least(F.greatest(F.col("size") / F.greatest("mean_size", F.lit(1.0)), F.lit(LEAST_ODDS)), F.lit(MOST_ODDS))
+    # Random odds over inclusion odds, brought into [0, 1] in the same order; bounded odds keep them evenly spread.
+    rank = F.col("random") / (F.col("random") + odds * (1 - F.col("random")))
+    ranked = with_group(sizes.drop("source"), targets, "stratum").withColumn("rank", rank)
     ranked = materialize(total_before(ranked, "stratum", "rank", ["doc_id"], F.col("size"), "before")
                          .withColumn("fits", F.col("before") + F.col("size") <= F.col("rest")), "ranked")
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.llm import grades, language, mixing, pieces, quality_rules, reputation, sharding, tokens
 
@@ -75,6 +76,17 @@ def test_mixture_reaches_its_targets(spark):
     assert mixing.mixture(table.limit(0), (5, 2, 1)).count() == 0
 
 
+def test_longer_documents_have_higher_odds_in_a_source_that_is_cut_down(spark):
+    table = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"),
+                                      F.expr("repeat('w ', IF(id % 2 = 0, 10, 40))").alias("text"))
+    for share in (0.5, 0.9):
+        found = mixing.mixture(table, (1,), share=share).groupBy("size").agg(
+            F.avg("copies").alias("p"), F.sum("taken").alias("taken")).collect()
+        odds = {r["size"]: r.p / (1 - r.p) for r in found}
+        assert odds[40] / odds[10] == pytest.approx(1.6 / 0.5, rel=0.15)
+        assert abs(sum(r.taken for r in found) - share * 500_000) <= 20
+
+
 def test_shards_hold_the_mixture(spark, tmp_path):
     sources = ["a"] * 300 + ["b"] * 90 + [None] * 41
     texts = [None, ""] + ["é" * (k % 7) for k in range(429)]
