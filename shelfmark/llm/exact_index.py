@@ -23,9 +23,8 @@ from shelfmark.llm.textbytes import small_batches, text_slices
 from shelfmark.session import materialize
 
 NO_ID = -2**63
-DIRECTORY_BITS = 16
 BUCKET_BYTES = 32 << 20
-ENTRY = "key long, sha256 string, text string, last_id long, copies long"
+ENTRY = "bucket long, key long, sha256 string, text string, last_id long, copies long"
 
 
 def _fold(batch: pa.RecordBatch) -> tuple[pa.Array, list[bytes]]:
@@ -51,16 +50,24 @@ def _fingerprints(key_bits: int):
     return run
 
 
-def _entries(key_bits: int):
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The directory slot of each key: its leading ``bits``."""
+    return (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _entries(key_bits: int, bits: int, buckets: np.ndarray):
     """One entry for each distinct text of a task, so copies meet before the shuffle.
 
     Copies that come after the entry was handed on follow in one entry without text.
+    ``buckets`` has the first slot of every bucket, in order.
     """
     def made(digests: list[bytes], texts: pa.Array, seen: dict[bytes, tuple[int, int]]) -> pa.RecordBatch:
         last, copies = zip(*(seen[d] for d in digests))
+        keys = _keys(digests, key_bits)
+        bucket = buckets[np.searchsorted(buckets, _slots(keys, bits), "right") - 1]
         return pa.RecordBatch.from_arrays(
-            [pa.array(_keys(digests, key_bits)), pa.array([d.hex() for d in digests]), texts,
-             pa.array(last, pa.int64()), pa.array(copies, pa.int64())], ["key", "sha256", "text", "last_id", "copies"])
+            [pa.array(bucket), pa.array(keys), pa.array([d.hex() for d in digests]), texts, pa.array(last, pa.int64()),
+             pa.array(copies, pa.int64())], ["bucket", "key", "sha256", "text", "last_id", "copies"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, tuple[int, int]] = {}
@@ -118,11 +125,16 @@ def _own_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield merged(chain)
 
 
+def directory_bits(n_bytes: int, bucket_bytes: int) -> int:
+    """The full depth of a directory over ``n_bytes`` of text: two to four slots for each full bucket."""
+    return max(1, (n_bytes // bucket_bytes).bit_length() + 1)
+
+
 def grow_directory(slot_bytes: np.ndarray, bucket_bytes: int) -> np.ndarray:
     """The bucket of each slot: the number of the first slot it covers.
 
     ``slot_bytes`` has the bytes behind each key prefix at full depth.  A bucket
-    that is overfull at full depth stays whole; its task streams it.
+    that is overfull at full depth holds a text of about that size; its task streams it.
     """
     bucket = np.zeros(slot_bytes.size, np.int64)
     width = slot_bytes.size
@@ -152,18 +164,16 @@ def exact_groups(documents: DataFrame, key_bits: int = 64, bucket_bytes: int = B
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     prints = materialize(
         texts.mapInArrow(_fingerprints(key_bits), "doc_id long, key long, sha256 string, n_bytes long"), "fingerprints")
+    bits = directory_bits(prints.agg(F.sum("n_bytes")).first()[0] or 0, bucket_bytes)
     distinct = prints.select("sha256", "key", "n_bytes").distinct()
-    slot = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int").alias("slot")
-    slot_bytes = np.zeros(1 << DIRECTORY_BITS, np.int64)
-    for place, held in distinct.groupBy(slot).agg(F.sum("n_bytes")).collect():  # no more rows than slots
-        slot_bytes[place] = held
-    directory = spark.createDataFrame(
-        pa.table({"slot": np.arange(slot_bytes.size, dtype=np.int32), "bucket": grow_directory(slot_bytes, bucket_bytes)}))
-
-    entries = texts.mapInArrow(_entries(key_bits), ENTRY).select("*", slot)
-    owned = (entries.join(F.broadcast(directory), "slot").select("bucket", "key", "sha256", "text", "last_id", "copies")
-             .repartition("bucket").sortWithinPartitions("bucket", "key", F.col("text").isNull())
-             .mapInArrow(_own_buckets, f"bucket long, {ENTRY}, chain int"))
+    slots = distinct.groupBy(F.shiftrightunsigned("key", 64 - bits).alias("slot")).agg(F.sum("n_bytes").alias("held")).toArrow()
+    slot_bytes = np.zeros(1 << bits, np.int64)  # at most four numbers for each ``bucket_bytes`` of text
+    slot_bytes[slots["slot"].to_numpy()] = slots["held"].to_numpy()
+    buckets = np.unique(grow_directory(slot_bytes, bucket_bytes))
+
+    owned = (texts.mapInArrow(_entries(key_bits, bits, buckets), ENTRY)
+             .repartition(buckets.size, "bucket").sortWithinPartitions("bucket", "key", F.col("text").isNull())
+             .mapInArrow(_own_buckets, f"{ENTRY}, chain int"))
     if index_path:
         owned.write.parquet(index_path)
         index = spark.read.parquet(index_path)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shelfmark.llm.components import connected_components
-from shelfmark.llm.exact_index import exact_groups, grow_directory
+from shelfmark.llm.exact_index import directory_bits, exact_groups, grow_directory
 from shelfmark.llm.minhash import near_duplicates
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -95,3 +95,9 @@ def test_the_index_holds_groups_and_copies(spark, tmp_path):
     exact_groups(table, key_bits=1, index_path=str(tmp_path / "index")).count()
     entries = spark.read.parquet(str(tmp_path / "index")).select("text", "last_id", "copies").collect()
     assert sorted(map(tuple, entries)) == [("", 29, 10), ("a b", 28, 15), ("c", 26, 5)]
+
+
+def test_directory_depth_follows_the_bytes():
+    for n_bytes in (0, 1, 99, 100, 5_000, 10**9):
+        slots = 1 << directory_bits(n_bytes, 100)
+        assert 2 * n_bytes <= 100 * slots <= max(200, 4 * n_bytes)
