@@ -2,8 +2,9 @@
 
 Each stage is a function of the session, the documents that the stage before
 kept, and the folder of tables; its result is written and read again as the next
-one's documents.  A doc_id names one document: rows that share it stay or go
-together, and rows without one are dropped where duplicates are sought.
+one's documents.  The first stage numbers the rows in ``_row``, which the last one drops,
+and duplicates are decided row by row: of equal texts one row stays, also where rows
+share a doc_id or have none.
 """
 
 from __future__ import annotations
