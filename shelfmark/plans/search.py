@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import display
 from shelfmark.functions.books import document_id as document_id_expr, document_text as document_text_expr
+from shelfmark.operators import pages
 from shelfmark.operators import search as srch
 from shelfmark.operators.keyword_index import KeywordIndex, create_index, open_index
 from shelfmark.operators.vectors import nearest_vectors
@@ -172,10 +173,21 @@ def isbn_lookup_batch(spark: SparkSession, root: str) -> DataFrame:
     return srch.isbn_matches_batch(log, _books(spark, root, "id", "isbn_13", "isbn_10"))
 
 
-def list_books(spark: SparkSession, root: str, skip: int = 0, limit: int = 100) -> DataFrame:
-    """A page of the catalogue in id order."""
-    books = _books(spark, root, "id", "title", "authors", "isbn_13")
-    return srch.page_by_id(books, skip, limit).select("position", "id", "title", "authors", "isbn_13")
+def list_books(spark: SparkSession, root: str, skip: int = 0, limit: int = 100, pages_path: str | None = None) -> DataFrame:
+    """A page of the catalogue in id order; ``pages_path`` names books stored by ``build_book_pages``, for deep pages."""
+    if pages_path:
+        page = pages.read_page(spark, pages_path, skip, limit)
+    else:
+        page = srch.page_by_id(_books(spark, root, "id", "title", "authors", "isbn_13"), skip, limit)
+    return page.select("position", "id", "title", "authors", "isbn_13")
+
+
+def build_book_pages(spark: SparkSession, root: str, pages_path: str | None = None,
+                     rows_per_file: int = pages.ROWS_PER_FILE) -> DataFrame:
+    """Store the catalogue in id order at ``pages_path``, a new folder, and return the directory of its files."""
+    path = pages_path or scratch_path(spark, "book-pages")
+    pages.store_books(_books(spark, root, "id", "title", "authors", "isbn_13"), path, rows_per_file)
+    return pages.open_directory(spark, path).drop("file")
 
 
 def document_text(spark: SparkSession, root: str) -> DataFrame:
