@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.books import extract_isbn, lookup_request, present
 from shelfmark.functions.text import clean_text, word_tokens
+from shelfmark.session import materialize
 from shelfmark.sources.jsonl import PAYLOAD_COLUMNS, one_json_value, valid_records
 
 RATE_LIMITED = 429
@@ -82,12 +83,12 @@ def match_volumes(queries: DataFrame, volumes: DataFrame, language: str = "en")
               .groupBy("_qt", "_qa").agg(F.array_agg(F.struct("_df", "_w")).alias("_all"))
               # A word that no volume holds leaves the query without a match.
               .filter(F.size("_all") == F.size("_qt") + F.size("_qa"))
-              .select("_qt", "_qa", F.transform(F.slice(F.array_sort("_all"), 1, 2), lambda x: x["_w"]).alias("_pair"))
-              .withColumn("_pair", F.array_sort("_pair")))
-    pairs = (vols.select("google_id", "_vt", "_va", "_order", "_v", F.explode("_v").alias("_a"))
-             .select("google_id", "_vt", "_va", "_order", "_a", F.explode(F.filter("_v", lambda w: w > F.col("_a"))).alias("_b"))
-             .withColumn("_pair", F.array("_a", "_b")))
-    several = (rarest.join(pairs, "_pair")
+              .select("_qt", "_qa", F.array_sort(F.transform(F.slice(F.array_sort("_all"), 1, 2), lambda x: x["_w"])).alias("_two"))
+              .select("_qt", "_qa", F.xxhash64(F.col("_two")[0], F.col("_two")[1]).alias("_pair")))
+    # Only a number for each pair and the volume's id are shuffled; its words follow for pairs that are asked for.
+    pairs = vols.select("google_id", F.explode(F.flatten(F.transform("_v", lambda a: F.transform(
+        F.filter("_v", lambda b: b > a), lambda b: F.xxhash64(a, b))))).alias("_pair"))
+    several = (rarest.join(pairs, "_pair").join(vols.select("google_id", "_vt", "_va", "_order"), "google_id")
                .filter((F.size(F.array_except("_qt", "_vt")) == 0) & (F.size(F.array_except("_qa", "_va")) == 0))
                .groupBy("_qt", "_qa").agg(F.min("_order").alias("_best")).select("_qt", "_qa", F.col("_best.google_id")))
     return rows.join(single.union(several), ["_qt", "_qa"], "left").select("seq", "google_id")
@@ -98,7 +99,7 @@ def better_matches(lines: DataFrame, volumes: DataFrame) -> DataFrame:
 
     One row per such line: seq, original_id, google_id (recorded) and better_id.
     """
-    records = valid_records(lines).filter("payload IS NOT NULL").select(
+    records = valid_records(lines).filter("payload_keys > 0").select(
         "seq", "original_id", F.col("payload.google_id").alias("google_id"),
         F.col("original_title").alias("clean_title"), F.col("original_author").alias("clean_author"),
         word_tokens(F.col("payload.title")).alias("_vt"), word_tokens(F.array_join(F.col("payload.authors"), " ")).alias("_va"))
@@ -125,7 +126,7 @@ def enrich(register: DataFrame, lines: DataFrame, volumes: DataFrame, limit: int
 
 def enrich_rows(rows: DataFrame, volumes: DataFrame) -> DataFrame:
     """The enrichment results of all given register rows with a title."""
-    work = titled(rows)
+    work = materialize(titled(rows), "lookups")  # read several times below
     picked = match_volumes(work, volumes)
     payload = volumes.select(*PAYLOAD_COLUMNS)
     out = (work.select("seq", "acc_no", "clean_title", "clean_author")

@@ -26,7 +26,7 @@ CLEANED_COLUMNS = (
 
 def matched_records(lines: DataFrame) -> DataFrame:
     """Valid lines whose payload is an object with at least one key (found is ignored)."""
-    return valid_records(lines).filter(F.col("payload").isNotNull())
+    return valid_records(lines).filter(F.col("payload_keys") > 0)
 
 
 def flatten_payload(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own Unicode case mapping; loading ICU's tables costs seconds per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Noting the Python line of every column expression more than doubles the time to build large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

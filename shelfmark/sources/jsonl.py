@@ -30,17 +30,22 @@ PAYLOAD_COLUMNS = tuple(name for name, _ in PAYLOAD_FIELDS)
 PAYLOAD_TYPE = "struct<" + ", ".join(f"{n}: {t}" for n, t in PAYLOAD_FIELDS) + ">"
 
 
-
 def one_json_value(text: Column) -> Column:
     """The text as a VARIANT if it is exactly one standard JSON value, else null.
 
-    ``try_parse_json`` alone accepts text after the first value.  Wrapped as a
-    list the text must give one element, and wrapped as a field it must parse too.
+    ``try_parse_json`` alone accepts text after the first value.  So the text is parsed
+    once as ``[[text], hash of the text]``: text that closes the brackets itself would
+    have to contain its own hash.
     Of repeated keys the last one counts (``spark.sql.variant.allowDuplicateKeys``).
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    field = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
-    return F.when(F.size(listed) == 1, field)
+    check = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],"), check.cast("string"), F.lit("]")))
+
+    def only_value(v: Column) -> Column:
+        alone = F.size(F.try_variant_get(v, "$[0]", "array<variant>")) == 1
+        return F.when((F.try_variant_get(v, "$[1]", "bigint") == check) & alone, F.try_variant_get(v, "$[0][0]", "variant"))
+
+    return F.transform(F.array(wrapped), only_value)[0]  # the function's argument is parsed only once
 
 
 def _id_text(value: Column) -> Column:
@@ -62,7 +67,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     has at least one key).
     """
     is_object = F.ltrim(F.translate(line_col, "\t\r\n", "   ")).startswith("{")
-    parsed = (lines.withColumn("_v", F.when(is_object, one_json_value(F.col(line_col))))
+    # Filters on the record do not pass below the generator, where each would parse the line again.
+    parsed = (lines.withColumn("_v", F.explode(F.array(F.when(is_object, one_json_value(F.col(line_col))))))
               .withColumn("valid", F.col("_v").isNotNull()))
     names = F.map_keys(F.try_variant_get(F.col("_v"), "$.google_book_data", "map<string,variant>"))
     keys = F.size(names)

@@ -1,13 +1,14 @@
 """Parsers, matching and encoding on awkward inputs made up for the tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelfmark.operators import dedup, enrich
 from shelfmark.operators.encoders import BatchModelEncoder
 from shelfmark.session import apply_sql_settings
 from shelfmark.sources.bibtex import scan_fields
 from shelfmark.sources.html import page_anchors
-from shelfmark.sources.jsonl import parse_lines
+from shelfmark.sources.jsonl import one_json_value, parse_lines
 from shelfmark.sources.register import read_register_csv
 
 
@@ -66,3 +67,10 @@ def test_a_batch_model_encodes_texts(spark):
     encoder = BatchModelEncoder(lambda: (lambda texts: np.array([[len(str(t)), 1.0] for t in texts], dtype=np.float32)), dim=2)
     table = spark.createDataFrame([("abc",), (None,)], "text string")
     assert [list(r.embedding) for r in encoder.encode(table, "text").collect()] == [[3.0, 1.0], [0.0, 1.0]]
+
+
+def test_text_after_a_json_value_is_rejected_even_if_it_closes_brackets(spark):
+    texts = {'{"a":1}': '{"a":1}', ' {"a":[1,{"b":null}]} ': '{"a":[1,{"b":null}]}', '{"a":1,"a":2}': '{"a":2}'}
+    texts |= dict.fromkeys(['{"a":1} x', '{"a":1}] x', '{"a":1}],[{"b":2}', '{"a":1},{"b":2}', '{"a":1}],5] x', '{"a":1}}', '{"a":NaN}', "", None])
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", one_json_value(F.col("t")).cast("string").alias("v"))
+    assert {r.t: r.v for r in rows.collect()} == texts
