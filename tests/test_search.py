@@ -1,16 +1,19 @@
 """Search steps on rows built here, checked against brute force and SQLite."""
 
 import sqlite3
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from shelfmark.operators import ivf
 from shelfmark.operators import search as srch
+from shelfmark.operators import vectors as vec
 from shelfmark.operators.vectors import nearest_vectors
 from shelfmark.plans import index
-from shelfmark.session import scratch_path
+from shelfmark.session import build_session, scratch_path
 
 HIT_DDL = "query_id bigint, doc_id string, distance double, rank int"
 BOOK_DDL = "id bigint, isbn_13 string, google_id string"
@@ -97,6 +100,20 @@ def test_ties_at_the_edge_go_to_the_lowest_ids(spark):
     assert zero.distance == 1.0
 
 
+def test_full_blocks_are_scored_in_bounded_memory(spark):
+    rng = np.random.default_rng(11)
+    asked, held = (rng.normal(size=(n, 8)).astype(np.float32) for n in (vec.REQUEST_BLOCK, vec.INDEX_BLOCK))
+    block = pa.RecordBatch.from_pydict({"q_ids": [list(range(len(asked)))], "q_vecs": [asked.tobytes()],
+                                        "v_ids": [list(range(len(held)))], "v_vecs": [held.tobytes()]})
+    score = vec._best(10, None, None, None)
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in score(iter([block])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 10 * len(asked) and peak < 32 << 20
+    assert build_session().conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "16m"
+
+
 def test_refreshed_text_index_is_stable(spark):
     # Books, searches and stored rows are made up for the test.
     books = spark.createDataFrame([(1, "Rivers of ice", "i1"), (2, "Desert roads", "i2")], "id bigint, title string, isbn_13 string")
