@@ -93,7 +93,7 @@ def look_up(requests: DataFrame, connect: Callable[[], Client], journal: str, at
     ``connect`` is called once in each task and gives its client, a function from a request to
     status and body that several threads may call.  At most ``at_once`` calls run at the same time, shared
     by ``tasks`` tasks.  Requests that ended in an outcome of ``retry`` ('failed', 'rate_limited') are asked again.
-    Null requests are left out.  Speculative execution would ask twice; keep it off.
+    Each task asks in the order of the requests.  Null requests are left out.  Speculative execution would ask twice; keep it off.
     """
     if not 1 <= tasks <= at_once:
         raise ValueError("at least one task, and one call at once for each")
@@ -101,7 +101,7 @@ def look_up(requests: DataFrame, connect: Callable[[], Client], journal: str, at
     spark.createDataFrame([], RESPONSE).write.parquet(f"{run_path}/task=none")
     settled = resolve_requests(read_journal(spark, journal)).filter(~F.col("outcome").isin(*retry)).select("request")
     wanted = requests.select("request").filter("request IS NOT NULL").distinct()
-    (wanted.join(settled, "request", "left_anti").repartition(tasks, "request")
+    (wanted.join(settled, "request", "left_anti").repartition(tasks, "request").sortWithinPartitions("request")
      .mapInArrow(ask_all(connect, run_path, at_once // tasks, save_every, first_wait, pause), "asked long")
      .agg(F.sum("asked")).collect())  # one number; the answers lie in the journal
     return read_journal(spark, journal).join(wanted, "request", "left_semi")
