@@ -157,7 +157,8 @@ def collocations(documents: DataFrame, group: str = "lang", least: int = 30, lon
         "first": F.struct("group", F.slice("phrase", 1, F.col("cut")).alias("phrase")),
         "rest": F.struct("group", F.expr("slice(phrase, cut + 1, size(phrase) - cut)").alias("phrase"))})
     for side, count in (("first", "l"), ("rest", "r")):
-        parts = counts.select(F.struct("group", "phrase").alias(side), F.col("n").alias(count))
+        # Spark sees the size of the stored table, not of its copies, which fill the driver's memory if they are broadcast.
+        parts = counts.select(F.struct("group", "phrase").alias(side), F.col("n").alias(count)).hint("merge")
         cuts = with_group(cuts, parts, side, parts=8, spread_by="phrase")
     score = F.expr(f"(cast({int(scale)} AS decimal(10, 0)) * cast(a AS decimal(19, 0))) DIV cast(l + r AS decimal(19, 0))")
     scored = cuts.withColumn("score", score).groupBy("group", "phrase").agg(

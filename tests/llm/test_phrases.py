@@ -71,3 +71,9 @@ def test_collocations_equal_a_plain_count(spark):
         found = sorted(tuple(r) for r in collocations(table, "lang", least=least, top=top).collect())
         assert found == plain_collocations(rows, least, top) and len(found) > 60
     assert collocations(table.limit(0)).count() == 0
+
+
+def test_counts_of_phrase_parts_are_not_broadcast(spark):
+    table = spark.createDataFrame([("xx", "as well as ever")] * 40, "lang string, text string")
+    plan = collocations(table)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [first#" in plan and "SortMergeJoin [rest#" in plan
