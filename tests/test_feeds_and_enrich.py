@@ -174,3 +174,13 @@ def test_chunked_history_matches_sequential_fold(spark, chunk_rows):
            for r in hist.recent_queries(log, chunk_rows=chunk_rows).collect()}
     want = _brute_histories(rows)
     assert got == {u: (h, list(reversed(h[-5:]))) for u, h in want.items()}
+
+
+def test_matching_shuffles_word_sets_by_a_short_key(spark):
+    asked = spark.createDataFrame([(1, "data systems", "ann lee"), (2, "data", None), (3, "data", ""), (4, "", "")],
+                                  "seq long, clean_title string, clean_author string")
+    volumes = spark.createDataFrame([("a", "data systems today", ["ann lee"], "en"), ("b", "data", ["bo"], "en")],
+                                    "google_id string, title string, authors array<string>, language string")
+    found = en.match_volumes(asked, volumes)
+    assert "hashpartitioning(_qt" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.seq: r.google_id for r in found.collect()} == {1: "a", 2: "b", 3: "b", 4: None}
