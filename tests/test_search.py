@@ -176,3 +176,10 @@ def test_keyword_batch_agrees_with_sqlite(spark, queries, titles):
     q_df = spark.createDataFrame([(q,) for q in queries], "q string")
     got = {(r.q, r.id) for r in srch.keyword_matches_batch(q_df, book_df).collect()}
     assert got == want
+
+
+def test_blocks_of_vectors_are_packed_once_before_they_meet(spark):
+    rows = spark.createDataFrame([(n, [float(n), 1.0]) for n in range(1, 9)], "query_id long, embedding array<float>")
+    hits = nearest_vectors(rows, rows.withColumnRenamed("query_id", "doc_id"), 2)
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("RebalancePartitions") == 2
+    assert hits.filter("query_id = doc_id AND rank = 1").count() == 8
