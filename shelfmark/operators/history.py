@@ -20,7 +20,7 @@ Schulte, "Data-parallel finite-state machines", ASPLOS 2014):
    advances at least one group per round, and in practice a chunk's end no
    longer depends on its start after a few dozen new queries, so two or
    three rounds suffice.
-Each task holds at most ``chunk_rows`` rows and ten strings of state.
+Each task sorts about ``CHUNK_ROWS`` rows and holds ten strings of state.
 """
 
 from __future__ import annotations
@@ -148,13 +148,22 @@ def _refold(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
                          "chunk": [int(start["chunk"].iloc[0])], "end": [history]})
 
 
+def in_order(rows: DataFrame, task_rows: int) -> DataFrame:
+    """Rows sorted by user and seq, in ranges of about ``task_rows`` rows, or fewer while that keeps all cores busy.
+
+    Searches repeat and compress well, so ranges sized by shuffled bytes would hold many more.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // task_rows))
+    return rows.repartitionByRange(tasks, "user_id", "seq").sortWithinPartitions("user_id", "seq")
+
+
 def recent_queries(log: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per user with any row: ``history`` (oldest first) and ``recent`` (newest five first)."""
     spark = log.sparkSession
     # Rows without a user belong to no one's history.
     typed = log.filter(F.col("user_id").isNotNull()).select(F.col("user_id").cast("bigint").alias("user_id"),
                        F.col("seq").cast("bigint").alias("seq"), "q")
-    first = typed.orderBy("user_id", "seq").mapInPandas(_first_pass(chunk_rows), _PASS_SCHEMA)
+    first = in_order(typed, CHUNK_ROWS).mapInPandas(_first_pass(chunk_rows), _PASS_SCHEMA)
     path = scratch_path(spark, "history-pass")
     first.write.partitionBy("kind").parquet(path)
     passed = spark.read.parquet(path)
