@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import ivf
 from shelfmark.operators import search as srch
 from shelfmark.operators import vectors as vec
+from shelfmark.operators.keyword_index import MARKED, marks
 from shelfmark.operators.vectors import nearest_vectors
 from shelfmark.plans import index
 from shelfmark.session import build_session, scratch_path
@@ -178,6 +179,22 @@ def test_keyword_batch_agrees_with_sqlite(spark, queries, titles):
     assert got == want
 
 
+def test_a_text_has_the_marks_of_its_parts_but_fewer_than_substrings(spark):
+    text = "a handbook of modern waves and thermal networks"
+    parts = [text[a:b] for a in range(0, len(text), 5) for b in range(a + MARKED, len(text), 7)]
+    first, *others = [set(r[0]) for r in spark.createDataFrame([(t,) for t in [text, *parts]], "t string").select(marks("t")).collect()]
+    assert all(other and other <= first for other in others)
+    assert len(first) < 0.75 * len(text)
+
+
+def test_long_searches_do_not_meet_every_book_with_a_common_gram(spark):
+    books = spark.createDataFrame([(n, f"thermal{n:03d} networks", None, None) for n in range(300)],
+                                  "id bigint, title string, authors string, isbn_13 string")
+    asked = spark.createDataFrame([(f"mal{n:03d} net",) for n in range(300)] + [("MAL007 net",)], "q string")
+    got = {(r.q, r.id) for r in srch.keyword_matches_batch(asked, books).collect()}
+    assert got == {(f"mal{n:03d} net", n) for n in range(300)} | {("MAL007 net", 7)}
+
+
 def test_blocks_of_vectors_are_packed_once_before_they_meet(spark):
     rows = spark.createDataFrame([(n, [float(n), 1.0]) for n in range(1, 9)], "query_id long, embedding array<float>")
     hits = nearest_vectors(rows, rows.withColumnRenamed("query_id", "doc_id"), 2)
