@@ -195,6 +195,15 @@ def test_long_searches_do_not_meet_every_book_with_a_common_gram(spark):
     assert got == {(f"mal{n:03d} net", n) for n in range(300)} | {("MAL007 net", 7)}
 
 
+def test_a_search_probes_no_more_cells_than_it_needs(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"d{c:02d}-{n}", v) for c, centre in enumerate(np.eye(32)) for n, v in enumerate(unit(centre + 0.01 * rng.normal(size=(12, 32))))]
+    path = scratch_path(spark, "cells-test")
+    ivf.build_cell_index(spark.createDataFrame(rows, "doc_id string, embedding array<float>"), path, cells=32, k=5)
+    stored = spark.read.parquet(f"{path}/recall").first()
+    assert stored["probes"] < 4 and stored["recall"] >= 0.95
+
+
 def test_blocks_of_vectors_are_packed_once_before_they_meet(spark):
     rows = spark.createDataFrame([(n, [float(n), 1.0]) for n in range(1, 9)], "query_id long, embedding array<float>")
     hits = nearest_vectors(rows, rows.withColumnRenamed("query_id", "doc_id"), 2)
