@@ -204,6 +204,17 @@ def test_a_search_probes_no_more_cells_than_it_needs(spark):
     assert stored["probes"] < 4 and stored["recall"] >= 0.95
 
 
+def test_centres_learnt_from_some_vectors_settle_on_all(spark, monkeypatch):
+    monkeypatch.setattr(ivf, "LEARNT", 10)
+    rng = np.random.default_rng(4)
+    rows = np.concatenate([unit(centre + 0.1 * rng.normal(size=(100, 8))) for centre in np.eye(8)[:4]]).astype(np.float32)
+    vectors = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(rows)], "doc_id long, embedding array<float>")
+    centres = np.array([r.centre for r in ivf.train_centres(vectors, 4).collect()])
+    nearest = np.argmax(rows @ (centres / np.linalg.norm(centres, axis=1, keepdims=True)).T, axis=1)
+    for cell in set(nearest):
+        assert np.allclose(centres[cell], rows[nearest == cell].mean(axis=0), atol=0.02)
+
+
 def test_blocks_of_vectors_are_packed_once_before_they_meet(spark):
     rows = spark.createDataFrame([(n, [float(n), 1.0]) for n in range(1, 9)], "query_id long, embedding array<float>")
     hits = nearest_vectors(rows, rows.withColumnRenamed("query_id", "doc_id"), 2)
