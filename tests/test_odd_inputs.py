@@ -14,13 +14,14 @@ from shelfmark.sources.register import read_register_csv
 
 def test_only_one_complete_json_object_counts(spark):
     apply_sql_settings(spark)
-    lines = {'{"original_id": 1}': "1", ' {"original_id": "007"} ': "007", '{"original_id": 1e3}': "1000",
+    lines = {'{"original_id": 1}': "1", ' {"original_id": "007"} ': "007", '\t \r\n{"original_id": 8}': "8", '{"original_id": 1e3}': "1000",
              '{"original_id": 2.50}': "2.5", '{"original_id": 1, "original_id": 2}': "2", '{"found": true}': None}
     bad = ['{"a": 1} {"b": 2}', '{"a": 1}}', '{"a": NaN}', "", "12", "[{}]", '{"a": 1}, {"b": 2}', '{"a": 1', None]
     table = spark.createDataFrame([(k, x) for k, x in enumerate([*lines, *bad])], "seq long, line string")
     found = {r.line: r for r in parse_lines(table).collect()}
     assert {x: found[x].original_id for x in lines} == lines and all(found[x].valid for x in lines)
     assert not any(found[x].valid for x in bad)
+    assert "translate(" not in parse_lines(table)._jdf.queryExecution().toString()  # which would rewrite each line to see how it starts
 
 
 def test_bibtex_piece_without_a_value_is_skipped():

@@ -19,6 +19,8 @@ def test_alerts_name_only_searches_the_catalogue_could_not_answer(spark):
     assert got == {(7, 2): (["978x", "space"], 3), (7, 3): (["space"], 3), (8, 2): (["space"], 4), (8, 3): (["space"], 4)}
     assert srch.arrival_alerts(searches, books.union(new), new).count() == 0
     assert srch.arrival_alerts(searches, books, new.limit(0)).count() == 0
+    # Each distinct text is lower-cased once, not every row of the log.
+    assert "translate(" not in srch.arrival_alerts(searches, books, new)._jdf.queryExecution().toString()
 
 
 def test_demand_adds_up_to_the_searches_that_find_a_book(spark):
